@@ -36,3 +36,8 @@ def epoch_date(col: str) -> str:
 
 def rate(num: str, views: str) -> str:
     return f"(CAST({num} AS DOUBLE) * 100.0 / NULLIF(CAST({views} AS DOUBLE), 0))"
+
+
+def epoch_date_expr(col: str) -> str:
+    """UTC date of an epoch-seconds BIGINT expression."""
+    return f"CAST(make_timestamp({col} * 1000000) AS DATE)"
