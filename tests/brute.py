@@ -221,3 +221,72 @@ def distinct_per_day(root: str):
             if t:
                 tags[day].add(t)
     return tags, codes, tagged
+
+
+def latest_usernames(root: str) -> dict:
+    best = {}
+    for u in table(root, "landed_users"):
+        uid, at = big(u["id_num"]), ts(u["audit_ts"])
+        if uid is None or at is None:
+            continue
+        k = (at, u["landed_file"], _key_desc(u["username"]))
+        if uid not in best or k > best[uid][0]:
+            best[uid] = (k, u["username"])
+    return {uid: v[1] for uid, v in best.items()}
+
+
+def tag_edges(root: str) -> set:
+    names = latest_usernames(root)
+    edges = set()
+    for p in decoded_posts(root):
+        owner = names.get(p["user_id"])
+        if owner is None:
+            continue
+        for t in p["tagged_users"] or []:
+            if t is not None and t != owner:
+                edges.add((owner, t))
+    return edges
+
+
+def components(edges: set) -> list:
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = defaultdict(list)
+    for v in list(parent):
+        groups[find(v)].append(v)
+    out = []
+    for members in groups.values():
+        least = min(members)
+        out.extend((v, least, len(members)) for v in members)
+    return out
+
+
+def pagerank(edges: set, damping: float = 0.85, iterations: int = 1000) -> dict:
+    vertices = sorted({v for e in edges for v in e})
+    index = {v: i for i, v in enumerate(vertices)}
+    n = len(vertices)
+    out = defaultdict(list)
+    for a, b in edges:
+        out[index[a]].append(index[b])
+    score = [1.0 / n] * n
+    for _ in range(iterations):
+        nxt = [(1 - damping) / n] * n
+        dangling = sum(score[i] for i in range(n) if i not in out)
+        for i, targets in out.items():
+            share = damping * score[i] / len(targets)
+            for j in targets:
+                nxt[j] += share
+        for j in range(n):
+            nxt[j] += damping * dangling / n
+        score = nxt
+    return dict(zip(vertices, score))
