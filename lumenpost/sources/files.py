@@ -1,10 +1,9 @@
-"""File moves on the cluster's file system (HDFS, object stores, local).
+"""File listing and moves on the cluster's file system (HDFS, object stores, local).
 
-Landed files are archived by copying each one into a processed folder and
-deleting the original only once its copy exists.  These are metadata-sized
-operations issued from the Spark driver through Hadoop's ``FileSystem`` API,
-so they work for any scheme the session can read; the rows themselves never
-pass through the driver.
+Landed files are archived into a processed folder, the original removed only
+once its copy exists.  These are metadata operations issued from the Spark
+driver through Hadoop's ``FileSystem`` API (reached through the session's
+JVM gateway), so they work for any scheme the session can read.
 """
 
 from __future__ import annotations
@@ -53,7 +52,15 @@ class FileSystem:
         self._fs(path).delete(self._path(path), False)
 
     def move(self, src: str, dst: str) -> None:
-        """Copy, confirm the copy exists, then delete the original."""
+        """Move a file, never losing it: the original goes only once the copy exists.
+
+        Within one file system this is a rename, so no bytes pass through the
+        driver; across file systems it is copy, check, then delete.
+        """
+        src_fs, dst_fs = self._fs(src), self._fs(dst)
+        dst_fs.mkdirs(self._path(dst).getParent())
+        if src_fs.getUri().equals(dst_fs.getUri()) and src_fs.rename(self._path(src), self._path(dst)):
+            return
         self.copy(src, dst)
         if not self.exists(dst):
             raise OSError(f"archived copy missing: {dst}")

@@ -30,6 +30,11 @@ CSV_OPTIONS = {
 }
 
 
+# Text that marks null on read.  Empty unquoted fields are null already; a
+# marker no file holds keeps a quoted empty field ("") as the empty string.
+NO_NULL_TEXT = "\u0000\u0000null\u0000\u0000"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -56,6 +61,7 @@ def read_landed_csv(spark: SparkSession, path: str | list[str], table: str,
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
         .option("mode", "FAILFAST")
+        .option("nullValue", NO_NULL_TEXT)
         .csv(path)
     )
 
