@@ -125,14 +125,15 @@ def curate_landed(spark: SparkSession, l0_root: str, l1_root: str, run_id: str)
 
 
 def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=CURATED,
-                   at: dt.datetime | None = None) -> DataFrame:
+                   at: dt.datetime | None = None, relative_to: str | None = None) -> DataFrame:
     """Move the landed files of ``tables`` to ``<archive_root>/<stamp>/`` and report them.
 
     One stamp is shared by the whole call.  Rows per file are counted by a
     Spark job over the files before they move.  Each file is moved by a
     rename within the file system (no bytes pass through the driver), or by
     copy-then-delete across file systems; the original is removed only once
-    its copy exists.
+    its copy exists.  ``landed_file`` is each file's path relative to
+    ``relative_to`` (default: the L0 root), kept below the archive stamp.
     """
     fs = FileSystem(spark)
     stamp = (at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
@@ -154,7 +155,7 @@ def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=
     for c in counts[1:]:
         report = report.unionByName(c)
     report_path = f"{archive_root.rstrip('/')}/{stamp}/_report"
-    root_path = urlparse(root).path
+    root_path = urlparse((relative_to or root).rstrip("/")).path
     relative = F.regexp_extract(F.col("file"), re.escape(root_path) + "/(.*)$", 1)
     report.select(relative.alias("landed_file"), "table_name", F.col("rows").cast("bigint"), "file") \
         .write.parquet(report_path)

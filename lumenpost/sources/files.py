@@ -48,6 +48,16 @@ class FileSystem:
         if not ok:
             raise OSError(f"copy failed: {src} -> {dst}")
 
+    def set_modified(self, path: str, millis: int) -> None:
+        """Set a file's modification time (file streams take new files in this order)."""
+        self._fs(path).setTimes(self._path(path), int(millis), -1)
+
+    def list_dirs(self, root: str) -> list[str]:
+        """Immediate sub-folders of ``root``."""
+        if not self.exists(root):
+            return []
+        return sorted(st.getPath().toString() for st in self._fs(root).listStatus(self._path(root)) if st.isDirectory())
+
     def delete(self, path: str) -> None:
         self._fs(path).delete(self._path(path), False)
 
