@@ -124,3 +124,12 @@ def test_golden_profiles(spark):
     photo = [r for r in posts.collect() if r.post_unique_code == "A2"][0]
     assert photo.view_count is None and photo.audio_inclusion is None
     assert as_multiset([(r.post_unique_code,) for r in posts.collect()]) == as_multiset([(c,) for c in ["A1", "A2", "A3", "C1", "C2"]])
+
+
+def test_ad_hoc_sql_filter(spark, small):
+    from lumenpost.plans import sql as S
+    rows = S.ad_hoc_sql_filter(spark, small).collect()
+    assert rows
+    assert all(r.like_rate >= 10 and r.view_count > 0 for r in rows)
+    custom = S.ad_hoc_sql_filter(spark, small, "SELECT count(*) AS n FROM posts WHERE NOT video").first().n
+    assert custom == S.curated_views(spark, small)["posts"].where("NOT video").count()
