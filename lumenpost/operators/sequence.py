@@ -44,7 +44,9 @@ def running_total(df: DataFrame, order_by: Sequence[str], name: str,
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = keyed.withColumn("_within", F.sum("_weight").over(within))
 
-    totals = keyed.groupBy(*partition_by, *bucket_names).agg(F.sum("_weight").alias("_total"))
+    # Bucket totals come from the numbered rows, so both branches read the same
+    # shuffle of the input instead of computing the input twice.
+    totals = numbered.groupBy(*partition_by, *bucket_names).agg(F.max("_within").alias("_total"))
     earlier = (Window.partitionBy(*partition_by).orderBy(*bucket_names)
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(

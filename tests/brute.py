@@ -9,6 +9,7 @@ the Spark jobs.
 from __future__ import annotations
 
 import ast
+import json
 import datetime as dt
 import re
 from collections import Counter, defaultdict
@@ -290,3 +291,92 @@ def pagerank(edges: set, damping: float = 0.85, iterations: int = 1000) -> dict:
             nxt[j] += damping * dangling / n
         score = nxt
     return dict(zip(vertices, score))
+
+
+def fetch_reason(payload):
+    try:
+        doc = json.loads(payload)
+    except (ValueError, TypeError):
+        return "unparsable", None
+    if not isinstance(doc, dict):
+        return "unparsable", None
+    g = doc.get("graphql")
+    user = g.get("user") if isinstance(g, dict) else None
+    if not isinstance(user, dict):
+        return "no_user", None
+    uid = user.get("id")
+    uid = str(uid) if isinstance(uid, (int, str)) and not isinstance(uid, bool) else None
+    if uid is None or not re.fullmatch(r"[0-9]+", uid):
+        return "no_id", None
+    return None, user
+
+
+def profiles(root: str):
+    """Distinct captures: (capture_id, run_id, ord, captured_at, reason, user, payload length)."""
+    seen = {}
+    for r in table(root, "profile_docs"):
+        if r["capture_id"] in seen:
+            continue
+        reason, user = fetch_reason(r["payload"])
+        at = r["captured_at"]
+        at = at.tz_convert("UTC").tz_localize(None).to_pydatetime() if hasattr(at, "tz_convert") else at
+        seen[r["capture_id"]] = (r["capture_id"], r["run_id"], r["ord"], at, reason, user, len(r["payload"]))
+    return list(seen.values())
+
+
+def _get(d, *path):
+    for p in path:
+        if not isinstance(d, dict):
+            return None
+        d = d.get(p)
+    return d
+
+
+def split_caption(caption):
+    if caption is None or len(caption) == 0:
+        return None
+    return [p.split("\n")[0].strip() for p in caption.split("#")[1:]]
+
+
+def extracted(root: str):
+    valid = [p for p in profiles(root) if p[4] is None]
+    by_run = defaultdict(list)
+    for p in valid:
+        by_run[p[1]].append(p)
+    users, accounts, business, posts, captions, seq_rows = [], [], [], [], [], []
+    for run, caps in by_run.items():
+        caps.sort(key=lambda p: p[2])
+        biz = 0
+        post_no = 0
+        for rank, (cid, _, ordv, at, _, u, _) in enumerate(caps, start=1):
+            uid = int(u["id"])
+            users.append((run, rank, uid, u.get("username"), u.get("full_name"), u.get("external_url"), at))
+            accounts.append((run, rank, uid, _get(u, "edge_followed_by", "count"), _get(u, "edge_follow", "count"),
+                             u.get("is_private"), u.get("is_verified"), u.get("profile_pic_url"),
+                             _get(u, "edge_owner_to_timeline_media", "count"), u.get("country_block"),
+                             u.get("is_business_account"), at))
+            if u.get("is_business_account") is True:
+                biz += 1
+                business.append((run, biz, uid, u.get("external_url"), u.get("business_category_name"),
+                                 u.get("business_contact_method"), u.get("business_address_json"),
+                                 u.get("business_email"), u.get("business_phone_number"), at))
+            for pos, edge in enumerate(_get(u, "edge_owner_to_timeline_media", "edges") or []):
+                post_no += 1
+                n = edge.get("node") or {}
+                video = n.get("is_video")
+                tagged = [_get(e, "node", "user", "username") for e in (_get(n, "edge_media_to_tagged_user", "edges") or [])]
+                caption_edges = _get(n, "edge_media_to_caption", "edges") or []
+                caption = _get(caption_edges[0], "node", "text") if caption_edges else None
+                tags = split_caption(caption)
+                code = n.get("shortcode")
+                posts.append((run, post_no, uid, code, f"https://www.instagram.com/p/{code}/", video,
+                              n.get("has_audio") if video else None, tagged or None,
+                              n.get("video_view_count") if video else None,
+                              _get(n, "edge_media_to_comment", "count"), _get(n, "edge_liked_by", "count"),
+                              tags, n.get("taken_at_timestamp"), at))
+                captions.append((cid, pos, code, tags))
+                seq_rows.append(((run, ordv, pos), cid, pos))
+    seq_rows.sort()
+    seq = [(cid, pos, i + 1) for i, (_, cid, pos) in enumerate(seq_rows)]
+    return {"users": users, "accounts": accounts, "business": business, "posts": posts,
+            "captions": captions, "seq": seq}
