@@ -163,7 +163,8 @@ def python_string_literal(s: Column) -> Column:
     pieces = F.regexp_extract_all(body, F.lit(f"{NON_PRINTABLE}|{_PRINTABLE_RUN}"), 0)
     escaped = F.when(~body.rlike(NON_PRINTABLE), body).otherwise(F.array_join(F.transform(pieces, escape_char), ""))
     quote = F.when(use_double, F.lit('"')).otherwise(F.lit("'"))
-    return F.concat(quote, escaped, quote)
+    plain = ~s.rlike(f"['\"\\\\]|{NON_PRINTABLE}")
+    return F.when(plain, F.concat(F.lit("'"), s, F.lit("'"))).otherwise(F.concat(quote, escaped, quote))
 
 
 def encode_list_text(col: Column | str) -> Column:

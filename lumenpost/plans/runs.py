@@ -15,7 +15,7 @@ import datetime as dt
 import re
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumenpost.functions.text import encode_audit_ts, encode_bool, encode_list_text
@@ -64,8 +64,18 @@ def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataF
     run before writing, so a run lands as a few moderate files (multi-line CSV
     cannot be split on read) and a very large run is still spread over tasks.
     """
+    return {t: path for t, (path, _) in land_tables_counted(spark, tables, stamps, l0_root).items()}
+
+
+def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame,
+                        l0_root: str) -> dict[str, tuple[str, int]]:
+    """As :func:`land_tables`, also returning the rows written per table.
+
+    The count is an observed metric of the write itself, so the files are
+    not read again to count them.
+    """
     fs = FileSystem(spark)
-    paths = {}
+    out = {}
     for table, df in tables.items():
         path = f"{l0_root.rstrip('/')}/{table}"
         with_run = df.join(stamps, "run_id")
@@ -74,11 +84,12 @@ def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataF
             clash = with_run.where(F.col("run").isin(sorted(existing))).limit(1).count()
             if clash:
                 raise FileExistsError(f"a run folder under {path} already exists")
-        landed = encode_for_landing(with_run, table).hint("rebalance", "run")
-        writer = landed.write.mode("append").partitionBy("run")
+        written = Observation(f"landed_{table}")
+        landed = encode_for_landing(with_run, table).observe(written, F.count(F.lit(1)).alias("rows"))
+        writer = landed.hint("rebalance", "run").write.mode("append").partitionBy("run")
         write_csv_options(writer).csv(path)
-        paths[table] = path
-    return paths
+        out[table] = (path, int(written.get["rows"]))
+    return out
 
 
 def write_csv_options(writer):
@@ -92,13 +103,11 @@ def land_profile_batch(spark: SparkSession, root: str) -> DataFrame:
     profiles = valid_profiles(fetches).persist()
     l0 = new_work_dir(spark, "l0")
     try:
-        paths = land_tables(spark, extracted_tables(profiles), run_stamps(profiles), l0)
+        landed = land_tables_counted(spark, extracted_tables(profiles), run_stamps(profiles), l0)
     finally:
         profiles.unpersist()
-    report = []
-    for table, path in paths.items():
-        landed = read_landed_csv(spark, path, table)
-        report.append((table, len(landed.inputFiles()), landed.count()))
+    fs = FileSystem(spark)
+    report = [(table, len(fs.list_files(path)), rows) for table, (path, rows) in landed.items()]
     return spark.createDataFrame(report, "table_name string, files bigint, rows bigint")
 
 
