@@ -69,3 +69,28 @@ def asof_latest(events: DataFrame, observations: DataFrame, key: str, event_time
         *[F.col("_ev").getField(c).alias(c) for c in events.columns],
         *[match.getField(v).alias(v) for v in values],
     )
+
+
+def previous_in_order(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                      bucket: Column, prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<value>``: the values of the row before each row in ``order``, per ``key``.
+
+    Like ``lag`` over a window partitioned by ``key``, but the window only
+    spans one (key, bucket) slice (``bucket`` must be monotone in ``order``,
+    for example the month of a time); the first row of a slice takes the last
+    row of the key's earlier slices from a small per-slice table.
+    """
+    sliced = df.withColumn("_slice", bucket)
+    w = Window.partitionBy(key, "_slice").orderBy(*order)
+    within = sliced.withColumns({f"_lag_{v}": F.lag(v).over(w) for v in values}).withColumn(
+        "_first_in_slice", F.row_number().over(w) == 1)
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v_{v}") for v in values])
+    last_per_slice = sliced.groupBy(key, "_slice").agg(F.max(packed).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_per_slice.select(key, "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = within.join(carried, [key, "_slice"], "left")
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col("_first_in_slice"), F.col("_carried").getField(f"_v_{v}"))
+          .otherwise(F.col(f"_lag_{v}")).alias(f"{prefix}{v}") for v in values],
+    )

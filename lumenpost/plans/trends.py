@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenpost.functions.posts import distinct_tags, per_hundred_views, utc_date_of_epoch
+from lumenpost.operators.asof import previous_in_order
 from lumenpost.operators.latest import latest_by, latest_posts
 from lumenpost.operators.topk import top_k, top_k_overall
 from lumenpost.plans.landed import decoded
@@ -216,13 +217,19 @@ def hashtag_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_post_cadence(spark: SparkSession, root: str) -> DataFrame:
-    """Per account: the median time between consecutive post uploads, in hours."""
+    """Per account: the median time between consecutive post uploads, in hours.
+
+    Consecutive posts are found month by month (``previous_in_order``), so a
+    very active account is spread over one task per month rather than one
+    task for all its posts.
+    """
     posts = (
         _posts(spark, root).where(F.col("user_id").isNotNull() & F.col("upload_ts").isNotNull())
         .groupBy("user_id", "post_unique_code").agg(F.min("upload_ts").alias("upload_ts"))
     )
-    w = Window.partitionBy("user_id").orderBy("upload_ts", "post_unique_code")
-    gaps = posts.withColumn("gap", (F.col("upload_ts") - F.lag("upload_ts").over(w)).cast("double") / 3600.0)
+    month = F.date_trunc("month", F.timestamp_seconds("upload_ts"))
+    paired = previous_in_order(posts, "user_id", ["upload_ts", "post_unique_code"], ["upload_ts"], month)
+    gaps = paired.withColumn("gap", (F.col("upload_ts") - F.col("prev_upload_ts")).cast("double") / 3600.0)
     return (
         gaps.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("posts"), F.median("gap").alias("median_gap_hours"),

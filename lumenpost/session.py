@@ -26,7 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "lumenpost",
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution is on so that shuffle partition counts, join strategies
-    and skewed partitions are re-planned from runtime sizes.  The web UI is off.
+    and skewed partitions are re-planned from runtime sizes.  Streaming state
+    is kept in RocksDB, off the JVM heap.  The web UI is off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -39,6 +40,8 @@ def build_session(master: str = "local[*]", app_name: str = "lumenpost",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
