@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lumenpost.functions.posts import distinct_tags
 from lumenpost.operators.graph import connected_components, pagerank
+from lumenpost.operators.pairs import co_occurring_pairs
 from lumenpost.plans.landed import decoded
 from lumenpost.plans.trends import latest_post_rows, latest_usernames
 
@@ -41,7 +42,7 @@ def tagged_user_rank(spark: SparkSession, root: str) -> DataFrame:
     return ranks.select(F.col("vertex").alias("username"), "score")
 
 
-def hashtag_clusters(spark: SparkSession, root: str, min_posts: int = 3, min_association: float = 0.2) -> DataFrame:
+def hashtag_clusters(spark: SparkSession, root: str, min_posts: int = 3, min_association: float = 0.5) -> DataFrame:
     """Topics: groups of hashtags linked by frequent joint use.
 
     Two tags are linked when at least ``min_posts`` posts carry both and the
@@ -54,14 +55,8 @@ def hashtag_clusters(spark: SparkSession, root: str, min_posts: int = 3, min_ass
     post_tags = latest.select("post_unique_code", F.explode(distinct_tags("hashtag")).alias("tag"))
     tag_posts = post_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
     frequent = tag_posts.where(F.col("posts") >= min_posts)
-    kept = post_tags.join(frequent.select("tag"), "tag", "left_semi")
-    a = kept.select("post_unique_code", F.col("tag").alias("tag_a"))
-    b = kept.select("post_unique_code", F.col("tag").alias("tag_b"))
-    pairs = (
-        a.join(b, "post_unique_code").where(F.col("tag_a") < F.col("tag_b"))
-        .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= min_posts)
-    )
+    pairs = co_occurring_pairs(post_tags, "post_unique_code", "tag", min_posts).select(
+        F.col("item_a").alias("tag_a"), F.col("item_b").alias("tag_b"), F.col("groups").alias("together"))
     pa = frequent.select(F.col("tag").alias("tag_a"), F.col("posts").alias("pa"))
     pb = frequent.select(F.col("tag").alias("tag_b"), F.col("posts").alias("pb"))
     links = (

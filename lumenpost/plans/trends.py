@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lumenpost.functions.posts import distinct_tags, per_hundred_views, utc_date_of_epoch
 from lumenpost.operators.asof import previous_in_order
 from lumenpost.operators.latest import latest_by, latest_posts
+from lumenpost.operators.pairs import co_occurring_pairs
 from lumenpost.operators.topk import top_k, top_k_overall
 from lumenpost.plans.landed import decoded
 from lumenpost.plans.quality import hours_between
@@ -294,29 +295,59 @@ def hashtag_cooccurrence(spark: SparkSession, root: str, min_posts: int = 2,
                          tags_per_block: int = 64) -> DataFrame:
     """Distinct posts carrying each pair of hashtags together (pairs in at least ``min_posts`` posts).
 
-    Tags used by fewer than ``min_posts`` posts cannot be in such a pair, so
-    they are dropped before pairing.  A post's tags are cut into blocks of
-    ``tags_per_block``; pairs are formed block against block, keyed by
-    (post, block pair), so a post with very many tags is paired across many
-    tasks instead of one.
+    Posts are their latest observations; a post's tags are its distinct
+    non-empty tags.  Pairs are formed by :func:`co_occurring_pairs`, which
+    drops tags too rare to pair and splits posts with many tags into blocks.
     """
     latest = latest_post_rows(spark, root, ["hashtag"])
     post_tags = latest.select("post_unique_code", F.explode(distinct_tags("hashtag")).alias("tag"))
-    frequent = post_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_posts).select("tag")
-    kept = post_tags.join(frequent, "tag", "left_semi")
-    sized = kept.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("post_unique_code")))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(tags_per_block)))
-    blocked = sized.withColumn("_blocks", blocks.cast("int")).withColumn(
-        "_block", F.pmod(F.xxhash64("tag"), F.col("_blocks")).cast("int"))
-    left = blocked.select("post_unique_code", F.col("tag").alias("tag_a"), F.col("_block").alias("_ba"),
-                          F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_bb"))
-    right = blocked.select("post_unique_code", F.col("tag").alias("tag_b"), F.col("_block").alias("_bb"),
-                           F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_ba"))
-    pairs = left.join(right, ["post_unique_code", "_ba", "_bb"]).where(F.col("tag_a") < F.col("tag_b"))
-    return (
-        pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
-        .where(F.col("posts") >= min_posts)
+    pairs = co_occurring_pairs(post_tags, "post_unique_code", "tag", min_posts, tags_per_block)
+    return pairs.select(F.col("item_a").alias("tag_a"), F.col("item_b").alias("tag_b"), F.col("groups").alias("posts"))
+
+
+def account_growth_leaders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per UTC month of capture, the k accounts whose followers grew most, relative to the month's first capture.
+
+    Growth is (last - first) / first over the account's first and last
+    captures of the month (at least two captures, first count above 0).
+    Ranked by growth, ties by account id.
+    """
+    accounts = decoded(spark, root, "user_account").where(
+        F.col("audit_ts").isNotNull() & F.col("user_id").isNotNull() & F.col("followers_count").isNotNull())
+    per_month = accounts.groupBy("user_id", F.trunc(F.to_date("audit_ts"), "month").alias("month")).agg(
+        F.min(F.struct("audit_ts", "followers_count")).alias("first"),
+        F.max(F.struct("audit_ts", "followers_count")).alias("last"),
+        F.count_distinct("audit_ts").alias("captures"),
+    ).where((F.col("captures") >= 2) & (F.col("first.followers_count") > 0))
+    growth = per_month.select(
+        "month", "user_id",
+        F.col("first.followers_count").alias("first_followers"), F.col("last.followers_count").alias("last_followers"),
+        ((F.col("last.followers_count") - F.col("first.followers_count")).cast("double")
+         / F.col("first.followers_count").cast("double")).alias("growth"),
+    )
+    ranked = top_k(growth, ["month"], [F.desc("growth"), F.asc("user_id")], k, item=["user_id"])
+    return ranked.select("month", "rank", "user_id", "first_followers", "last_followers", "growth")
+
+
+def rising_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per upload week (starting Monday), the k tags whose distinct posts rose most over the week before.
+
+    Posts are their latest observations; a tag absent the week before counts
+    as zero there.  Ranked by rise, then posts, then tag.
+    """
+    latest = latest_post_rows(spark, root, ["hashtag", "upload_ts"])
+    weekly = (
+        latest.select(F.date_trunc("week", F.timestamp_seconds("upload_ts")).cast("date").alias("week"),
+                      F.explode(distinct_tags("hashtag")).alias("tag"))
+        .where(F.col("week").isNotNull())
+        .groupBy("week", "tag").agg(F.count(F.lit(1)).alias("posts"))
     )
+    before = weekly.select(F.date_add("week", 7).alias("week"), "tag", F.col("posts").alias("prev_posts"))
+    rises = weekly.join(before, ["week", "tag"], "left").select(
+        "week", "tag", "posts", F.coalesce("prev_posts", F.lit(0)).alias("prev_posts"),
+    ).withColumn("rise", F.col("posts") - F.col("prev_posts"))
+    ranked = top_k(rises, ["week"], [F.desc("rise"), F.desc("posts"), F.asc("tag")], k, item=["tag"])
+    return ranked.select("week", "rank", "tag", "posts", "prev_posts", "rise")
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------

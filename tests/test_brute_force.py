@@ -100,3 +100,53 @@ def test_quartiles_within_rank_band(spark, small):
             target = q * n
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(rank - target) for rank in ranks) <= band + 1
+
+
+def test_account_growth_leaders(spark, small):
+    import datetime as dt
+    from collections import defaultdict
+    caps = defaultdict(dict)
+    for r in brute.table(small, "landed_accounts"):
+        uid, at, f = brute.big(r["user_id"]), brute.ts(r["audit_ts"]), brute.big(r["followers_count"])
+        if uid is None or at is None or f is None:
+            continue
+        key = (uid, dt.date(at.year, at.month, 1))
+        caps[key].setdefault(at, []).append(f)
+    rows = []
+    for (uid, month), by_time in caps.items():
+        if len(by_time) < 2:
+            continue
+        first_t, last_t = min(by_time), max(by_time)
+        first, last = min(by_time[first_t]), max(by_time[last_t])
+        if first > 0:
+            rows.append((month, uid, first, last, (last - first) / first))
+    by_month = defaultdict(list)
+    for r in rows:
+        by_month[r[0]].append(r)
+    expected = []
+    for month, items in by_month.items():
+        items.sort(key=lambda r: (-r[4], r[1]))
+        expected += [(m, i + 1, u, f, la, g) for i, (m, u, f, la, g) in enumerate(items[:10])]
+    assert_same_rows(T.account_growth_leaders(spark, small), expected)
+
+
+def test_rising_hashtags(spark, small):
+    import datetime as dt
+    from collections import Counter, defaultdict
+    counts = Counter()
+    for p in brute.latest_posts(brute.decoded_posts(small)).values():
+        day = brute.utc_day(p["upload_ts"])
+        if day is None:
+            continue
+        week = day - dt.timedelta(days=day.weekday())
+        for t in brute.tags_of(p):
+            counts[(week, t)] += 1
+    by_week = defaultdict(list)
+    for (week, t), n in counts.items():
+        prev = counts.get((week - dt.timedelta(days=7), t), 0)
+        by_week[week].append((n - prev, n, t, prev))
+    expected = []
+    for week, items in by_week.items():
+        items.sort(key=lambda x: (-x[0], -x[1], x[2]))
+        expected += [(week, i + 1, t, n, prev, rise) for i, (rise, n, t, prev) in enumerate(items[:10])]
+    assert_same_rows(T.rising_hashtags(spark, small), expected)

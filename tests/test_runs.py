@@ -133,3 +133,12 @@ def test_ad_hoc_sql_filter(spark, small):
     assert all(r.like_rate >= 10 and r.view_count > 0 for r in rows)
     custom = S.ad_hoc_sql_filter(spark, small, "SELECT count(*) AS n FROM posts WHERE NOT video").first().n
     assert custom == S.curated_views(spark, small)["posts"].where("NOT video").count()
+
+
+def test_object_store_settings():
+    from lumenpost.sources.sinks import object_store_settings
+    conf = object_store_settings("https://store.test", path_style=True)
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "https://store.test"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.impl"].endswith("S3AFileSystem")
+    assert not any("secret" in k.lower() or "access.key" in k.lower() for k in conf)
