@@ -57,18 +57,22 @@ def run_stamps(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("run_id").agg(F.date_format(F.min("captured_at"), RUN_FORMAT).alias("run"))
 
 
-def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame, l0_root: str) -> dict[str, str]:
+def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame, l0_root: str,
+                skip_landed: bool = False) -> dict[str, str]:
     """Write each table as headered CSV under ``<l0_root>/<table>/run=<stamp>/``.
 
-    Refuses to touch a run folder that already exists.  Rows are rebalanced by
-    run before writing, so a run lands as a few moderate files (multi-line CSV
-    cannot be split on read) and a very large run is still spread over tasks.
+    Never writes into a run folder that already holds files: that is an
+    error, or with ``skip_landed`` those runs are left out (a rerun lands only
+    what is missing).  Rows are rebalanced by run before writing, so a run
+    lands as a few moderate files (multi-line CSV cannot be split on read)
+    and a very large run is still spread over tasks.
     """
-    return {t: path for t, (path, _) in land_tables_counted(spark, tables, stamps, l0_root).items()}
+    landed = land_tables_counted(spark, tables, stamps, l0_root, skip_landed)
+    return {t: path for t, (path, _) in landed.items()}
 
 
 def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame,
-                        l0_root: str) -> dict[str, tuple[str, int]]:
+                        l0_root: str, skip_landed: bool = False) -> dict[str, tuple[str, int]]:
     """As :func:`land_tables`, also returning the rows written per table.
 
     The count is an observed metric of the write itself, so the files are
@@ -80,18 +84,30 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
         path = f"{l0_root.rstrip('/')}/{table}"
         with_run = df.join(stamps, "run_id")
         existing = {p.split("run=")[1].split("/")[0] for p in fs.list_files(path) if "run=" in p}
-        if existing:
+        if existing and skip_landed:
+            with_run = with_run.where(~F.col("run").isin(sorted(existing)))
+        elif existing:
             clash = with_run.where(F.col("run").isin(sorted(existing))).limit(1).count()
             if clash:
                 raise FileExistsError(f"a run folder under {path} already exists")
+        before = set(fs.list_files(path))
         written = Observation(f"landed_{table}")
         landed = encode_for_landing(with_run, table).observe(written, F.count(F.lit(1)).alias("rows"))
         writer = landed.hint("rebalance", "run").write.mode("append").partitionBy("run")
         write_csv_options(writer).csv(path)
-        out[table] = (path, int(written.get["rows"]))
+        out[table] = (path, _rows_written(spark, written, sorted(set(fs.list_files(path)) - before), table))
     return out
 
 
+def _rows_written(spark: SparkSession, written: Observation, new_files: list[str], table: str) -> int:
+    """Rows of a landing write: its observed count, or (when the write ran no task
+    because there was nothing to write) the rows of the files it added."""
+    try:
+        return int(written.get["rows"])
+    except Exception:
+        return read_landed_csv(spark, new_files, table).count() if new_files else 0
+
+
 def write_csv_options(writer):
     return writer.options(**CSV_OPTIONS).option("emptyValue", '""').option("nullValue", "")
 
@@ -174,20 +190,24 @@ def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=
     return report.select("landed_file", "table_name", "rows")
 
 
-def daily_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def daily_run(spark: SparkSession, root: str, run_id: str | None = None, work_root: str | None = None) -> DataFrame:
     """One scheduled run over the stored fetches: extract, land, curate, then archive.
 
     Invalid payloads are set aside in a quarantine table.  Landed files are
-    archived only after all three curations have been written.
+    archived only after all three curations have been written.  Rerunning
+    with the same ``run_id`` and ``work_root`` keeps the existing L1
+    snapshots, so no curated row is added twice.
     """
     use_utc(spark)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    work = new_work_dir(spark, "daily-run")
+    work = work_root or new_work_dir(spark, "daily-run")
     fetches = read_table(spark, root, "profile_docs")
-    rejected_fetches(fetches).write.parquet(f"{work}/quarantine")
+    fs = FileSystem(spark)
+    if not fs.exists(f"{work}/quarantine/run={run_id}/_SUCCESS"):
+        rejected_fetches(fetches).write.mode("overwrite").parquet(f"{work}/quarantine/run={run_id}")
     profiles = valid_profiles(fetches).persist()
     try:
-        land_tables(spark, extracted_tables(profiles), run_stamps(profiles), f"{work}/l0")
+        land_tables(spark, extracted_tables(profiles), run_stamps(profiles), f"{work}/l0", skip_landed=True)
     finally:
         profiles.unpersist()
     l1 = curate_landed(spark, f"{work}/l0", f"{work}/l1", run_id)

@@ -142,3 +142,13 @@ def test_object_store_settings():
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.impl"].endswith("S3AFileSystem")
     assert not any("secret" in k.lower() or "access.key" in k.lower() for k in conf)
+
+
+def test_daily_run_rerun_adds_no_curated_rows(spark, tiny):
+    work = new_work_dir(spark, "test-daily")
+    first = {r.table_name: (r.rows, r.archived_files) for r in R.daily_run(spark, tiny, "20240102T100000", work).collect()}
+    second = {r.table_name: (r.rows, r.archived_files) for r in R.daily_run(spark, tiny, "20240102T100000", work).collect()}
+    extracted = extracted_tables(valid_profiles(read_table(spark, tiny, "profile_docs")))
+    assert {t: v[0] for t, v in first.items()} == {t: extracted[t].count() for t in first}
+    assert {t: v[0] for t, v in second.items()} == {t: v[0] for t, v in first.items()}
+    assert all(v[1] > 0 for v in first.values())
