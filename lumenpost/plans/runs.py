@@ -83,28 +83,30 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
     for table, df in tables.items():
         path = f"{l0_root.rstrip('/')}/{table}"
         with_run = df.join(stamps, "run_id")
-        existing = {p.split("run=")[1].split("/")[0] for p in fs.list_files(path) if "run=" in p}
+        before = set(fs.list_files(path))
+        existing = {p.split("run=")[1].split("/")[0] for p in before if "run=" in p}
         if existing and skip_landed:
             with_run = with_run.where(~F.col("run").isin(sorted(existing)))
         elif existing:
             clash = with_run.where(F.col("run").isin(sorted(existing))).limit(1).count()
             if clash:
                 raise FileExistsError(f"a run folder under {path} already exists")
-        before = set(fs.list_files(path))
         written = Observation(f"landed_{table}")
         landed = encode_for_landing(with_run, table).observe(written, F.count(F.lit(1)).alias("rows"))
         writer = landed.hint("rebalance", "run").write.mode("append").partitionBy("run")
         write_csv_options(writer).csv(path)
-        out[table] = (path, _rows_written(spark, written, sorted(set(fs.list_files(path)) - before), table))
+        out[table] = (path, _rows_written(spark, fs, written, path, before, table))
     return out
 
 
-def _rows_written(spark: SparkSession, written: Observation, new_files: list[str], table: str) -> int:
+def _rows_written(spark: SparkSession, fs: FileSystem, written: Observation, path: str,
+                  before: set[str], table: str) -> int:
     """Rows of a landing write: its observed count, or (when the write ran no task
     because there was nothing to write) the rows of the files it added."""
     try:
         return int(written.get["rows"])
     except Exception:
+        new_files = sorted(set(fs.list_files(path)) - before)
         return read_landed_csv(spark, new_files, table).count() if new_files else 0
 
 
@@ -154,11 +156,12 @@ def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=
     """Move the landed files of ``tables`` to ``<archive_root>/<stamp>/`` and report them.
 
     One stamp is shared by the whole call.  Rows per file are counted by a
-    Spark job over the files before they move.  Each file is moved by a
-    rename within the file system (no bytes pass through the driver), or by
-    copy-then-delete across file systems; the original is removed only once
-    its copy exists.  ``landed_file`` is each file's path relative to
-    ``relative_to`` (default: the L0 root), kept below the archive stamp.
+    Spark job over the files and written as a report before anything moves.
+    Each table's landed folder is then moved as a whole: a rename within one
+    file system (atomic, no bytes through the driver), or copy, check and
+    delete across file systems, so a file leaves the landing folder only once
+    its archived copy exists.  ``landed_file`` is each file's path relative
+    to ``relative_to`` (default: the L0 root), kept below the archive stamp.
     """
     fs = FileSystem(spark)
     stamp = (at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
@@ -185,8 +188,14 @@ def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=
     report.select(relative.alias("landed_file"), "table_name", F.col("rows").cast("bigint"), "file") \
         .write.parquet(report_path)
     report = spark.read.parquet(report_path)
-    for r in report.select("landed_file", "file").collect():
-        fs.move(r.file, f"{archive_root.rstrip('/')}/{stamp}/{r.landed_file}")
+    # A table folder moves as a whole (one rename moves all its files); the
+    # report above already records every file it held.
+    relative_root = urlparse((relative_to or root).rstrip("/")).path
+    for table in tables:
+        folder = f"{root}/{table}"
+        if fs.exists(folder):
+            below = urlparse(folder).path[len(relative_root):].lstrip("/")
+            fs.move(folder, f"{archive_root.rstrip('/')}/{stamp}/{below}")
     return report.select("landed_file", "table_name", "rows")
 
 

@@ -28,16 +28,18 @@ class FileSystem:
         return bool(self._fs(path).exists(self._path(path)))
 
     def list_files(self, root: str) -> list[str]:
-        """Data files under ``root`` at any depth (names starting with _ or . skipped)."""
+        """Data files under ``root`` at any depth (names starting with _ or . skipped).
+
+        Listed by Spark's file index in one scan of paths only (file contents
+        are never read), instead of one gateway call per file.
+        """
         if not self.exists(root):
             return []
-        it = self._fs(root).listFiles(self._path(root), True)
-        out = []
-        while it.hasNext():
-            p = it.next().getPath()
-            if not p.getName().startswith(("_", ".")):
-                out.append(p.toString())
-        return sorted(out)
+        paths = (
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(root).select("path")
+        )
+        return sorted(r.path for r in paths.collect())
 
     def copy(self, src: str, dst: str) -> None:
         jvm = self.spark.sparkContext._jvm
@@ -59,10 +61,11 @@ class FileSystem:
         return sorted(st.getPath().toString() for st in self._fs(root).listStatus(self._path(root)) if st.isDirectory())
 
     def delete(self, path: str) -> None:
-        self._fs(path).delete(self._path(path), False)
+        """Delete a file, or a folder with its contents."""
+        self._fs(path).delete(self._path(path), True)
 
     def move(self, src: str, dst: str) -> None:
-        """Move a file, never losing it: the original goes only once the copy exists.
+        """Move a file or folder, never losing it: the original goes only once the copy exists.
 
         Within one file system this is a rename, so no bytes pass through the
         driver; across file systems it is copy, check, then delete.
