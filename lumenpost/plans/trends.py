@@ -15,6 +15,7 @@ from lumenpost.functions.posts import distinct_tags, per_hundred_views, utc_date
 from lumenpost.operators.asof import previous_in_order
 from lumenpost.operators.latest import latest_by, latest_posts
 from lumenpost.operators.pairs import co_occurring_pairs
+from lumenpost.operators.quantiles import exact_median
 from lumenpost.operators.topk import top_k, top_k_overall
 from lumenpost.plans.landed import decoded
 from lumenpost.plans.quality import hours_between
@@ -148,11 +149,14 @@ def business_category_summary(spark: SparkSession, root: str) -> DataFrame:
     categories = latest_by(business, ["user_id"], ["audit_ts", "landed_file"], ["business_category"])
     followers = latest_account_rows(decoded(spark, root, "user_account"), keep=["followers_count"])
     joined = categories.join(followers, "user_id", "left")
-    return joined.groupBy("business_category").agg(
+    counts = joined.groupBy("business_category").agg(
         F.count_distinct("user_id").alias("accounts"),
         F.count("followers_count").alias("with_followers"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY followers_count)").cast("bigint").alias("median_followers"),
     )
+    medians = exact_median(joined, ["business_category"], "followers_count", even="lower")
+    return counts.join(medians.select("business_category", F.col("median").alias("median_followers")),
+                       counts["business_category"].eqNullSafe(medians["business_category"]), "left").select(
+        counts["business_category"], "accounts", "with_followers", "median_followers")
 
 
 def post_window_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -231,12 +235,12 @@ def account_post_cadence(spark: SparkSession, root: str) -> DataFrame:
     month = F.date_trunc("month", F.timestamp_seconds("upload_ts"))
     paired = previous_in_order(posts, "user_id", ["upload_ts", "post_unique_code"], ["upload_ts"], month)
     gaps = paired.withColumn("gap", (F.col("upload_ts") - F.col("prev_upload_ts")).cast("double") / 3600.0)
+    per_account = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"), F.max("upload_ts").alias("_last"))
+    medians = exact_median(gaps, ["user_id"], "gap", even="mean")
     return (
-        gaps.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("posts"), F.median("gap").alias("median_gap_hours"),
-             F.max("upload_ts").alias("_last"))
-        .where(F.col("posts") >= 2)
-        .select("user_id", "posts", "median_gap_hours", F.timestamp_seconds("_last").alias("last_upload"))
+        per_account.where(F.col("posts") >= 2).join(medians, "user_id")
+        .select("user_id", "posts", F.col("median").alias("median_gap_hours"),
+                F.timestamp_seconds("_last").alias("last_upload"))
     )
 
 
