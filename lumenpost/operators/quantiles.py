@@ -53,11 +53,16 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, even: str = "me
                .otherwise(F.when(F.col("n") % 2 == 0, F.col("n") / 2).otherwise((F.col("n") + 1) / 2)).cast("bigint"),
     })
     tagged = values.drop(*keys).join(groups.select("_g", "_lo", "_hi"), "_g")
-    below = tagged.groupBy("_g").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (
-        tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # One aggregation: rows below the bracket collapse to one counted row per
+    # group, rows inside to (value, count) pairs, rows above are dropped.
+    side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+    counted = (
+        tagged.withColumn("_side", side).where(F.col("_side") <= 0)
+        .groupBy("_g", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
+    below = counted.groupBy("_g").agg(F.coalesce(F.sum(F.when(F.col("_side") < 0, F.col("_c"))), F.lit(0)).alias("_below"))
+    inside = counted.where(F.col("_side") == 0).drop("_side")
     running = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         inside.withColumn("_through", F.sum("_c").over(running))
