@@ -17,7 +17,7 @@ from lumenpost.operators.curate import curate_accounts as curate_account_rows
 from lumenpost.operators.curate import curate_posts as curate_post_rows
 from lumenpost.operators.curate import curate_users as curate_user_rows
 from lumenpost.operators.mapping import apply_mapping, cast_failures, load_mappings
-from lumenpost.plans.reference_sql import big, boolean, rate, ts
+from lumenpost.plans.reference_sql import big, boolean, decoded_posts_cte, epoch_date_expr, rate, ts
 from lumenpost.schemas import TABLE_COLUMNS, landed_text_schema
 from lumenpost.session import new_work_dir, use_utc
 from lumenpost.sources.landed import decode_landed, read_landed, read_landed_csv, read_table
@@ -219,3 +219,26 @@ ACCOUNT_CAST_FAILURES_SQL = "\nUNION ALL\n".join(
     f"count_if({c} IS NOT NULL AND {_DECODERS[t](c)} IS NULL) AS failed FROM landed_accounts"
     for c, t in _ACCOUNT_MAPPING
 )
+
+DECODED_POSTS_SQL = f"""
+WITH {decoded_posts_cte()}
+SELECT * FROM posts
+"""
+
+
+def _curated_posts_sql(legacy: bool) -> str:
+    comment = "like_count" if legacy else "comment_count"
+    return f"""
+WITH {decoded_posts_cte()}, d AS (SELECT *, {epoch_date_expr('upload_ts')} AS upload_day FROM posts)
+SELECT id_post, post_unique_code, post_url, video, audio_inclusion, view_count, comment_count, like_count,
+       hashtag, audit_ts, {rate('like_count', 'view_count')} AS performance_view_like,
+       {rate(comment, 'view_count')} AS performance_view_comment,
+       CAST(year(upload_day) AS INTEGER) AS year, CAST(month(upload_day) AS INTEGER) AS month,
+       CAST(day(upload_day) AS INTEGER) AS day
+FROM d
+"""
+
+
+CURATED_POSTS_SQL = _curated_posts_sql(legacy=False)
+CURATED_POSTS_LEGACY_SQL = _curated_posts_sql(legacy=True)
+POSTS_ON_DAY_SQL = f"SELECT * FROM ({CURATED_POSTS_SQL}) c WHERE year = 2024 AND month = 3 AND day = 1"

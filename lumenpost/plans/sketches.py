@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lumenpost.functions.posts import distinct_tags, utc_date_of_epoch
 from lumenpost.plans.landed import decoded
+from lumenpost.plans.reference_sql import decoded_posts_cte, distinct_tags_sql, epoch_date_expr
 from lumenpost.plans.trends import latest_post_rows
 
 # Relative standard deviation of the distinct-count sketches: one percent,
@@ -83,3 +84,29 @@ def heavy_hitter_hashtags(spark: SparkSession, root: str, share: float = 0.01) -
         .groupBy("tag").agg(F.count(F.lit(1)).alias("est_rows"))
     )
     return counts.where(F.col("est_rows") >= F.lit(share) * total.scalar())
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+HEAVY_HITTER_HASHTAGS_SQL = f"""
+WITH {decoded_posts_cte()}, p AS (SELECT * FROM posts WHERE hashtag IS NOT NULL),
+t AS (SELECT unnest({distinct_tags_sql('hashtag')}) AS tag FROM p)
+SELECT tag, count(*) AS est_rows FROM t GROUP BY tag
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM p)
+"""
+
+DISTINCT_HASHTAGS_DAILY_SQL = f"""
+WITH {decoded_posts_cte()}, p AS (
+  SELECT {epoch_date_expr('upload_ts')} AS day, post_unique_code, {distinct_tags_sql('hashtag')} AS tags
+  FROM posts WHERE hashtag IS NOT NULL),
+t AS (SELECT day, unnest(tags) AS tag FROM p)
+SELECT d.day, coalesce(t.tags_est, 0) AS tags_est, d.posts_est
+FROM (SELECT day, count(DISTINCT post_unique_code) AS posts_est FROM p GROUP BY day) d
+LEFT JOIN (SELECT day, count(DISTINCT tag) AS tags_est FROM t GROUP BY day) t ON d.day IS NOT DISTINCT FROM t.day
+"""
+
+DISTINCT_TAGGED_USERS_SQL = f"""
+WITH {decoded_posts_cte()}, t AS (
+  SELECT {epoch_date_expr('upload_ts')} AS day, unnest(tagged_users) AS username FROM posts)
+SELECT day, count(DISTINCT username) AS tagged_est FROM t GROUP BY day
+"""

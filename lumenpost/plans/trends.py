@@ -19,7 +19,9 @@ from lumenpost.operators.quantiles import exact_median
 from lumenpost.operators.topk import top_k, top_k_overall
 from lumenpost.plans.landed import decoded
 from lumenpost.plans.quality import hours_between
-from lumenpost.plans.reference_sql import big, boolean, epoch_date_expr, na, rate, ts
+from lumenpost.plans.reference_sql import (
+    big, boolean, decoded_posts_cte, distinct_tags_sql, epoch_date_expr, latest_posts_cte, na, rate, ts,
+)
 
 POST_VALUES = ["user_id", "video", "view_count", "comment_count", "like_count", "hashtag", "upload_ts", "audit_ts"]
 
@@ -542,3 +544,65 @@ SELECT d.user_id, d.day, names.username, d.posts, d.likes, d.comments, d.videos,
        {rate('d.rl', 'd.rv')} AS video_like_rate
 FROM d LEFT JOIN names ON names.user_id = d.user_id
 """
+
+_DECODED_LATEST = f"{decoded_posts_cte('dposts')}, {latest_posts_cte('dposts', 'dlatest')}"
+
+LATEST_POST_OBSERVATION_SQL = f"""
+WITH {decoded_posts_cte('dposts')}, o AS (
+  SELECT post_unique_code, count(DISTINCT audit_ts) AS observations FROM dposts
+  WHERE audit_ts IS NOT NULL GROUP BY 1),
+{latest_posts_cte('dposts', 'dlatest')}
+SELECT l.post_unique_code, user_id, video, view_count, comment_count, like_count, hashtag, upload_ts, audit_ts,
+       o.observations
+FROM dlatest l JOIN o USING (post_unique_code)
+"""
+
+_POST_TAGS = f"""post_tags AS (
+  SELECT post_unique_code, user_id, upload_ts, {epoch_date_expr('upload_ts')} AS day,
+         unnest({distinct_tags_sql('hashtag')}) AS tag
+  FROM dlatest)"""
+
+TRENDING_HASHTAGS_DAILY_SQL = f"""
+WITH {_DECODED_LATEST}, {_POST_TAGS}, c AS (
+  SELECT day, tag, count(*) AS posts FROM post_tags WHERE day IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, tag) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, posts FROM r WHERE rank <= 10
+"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH {_DECODED_LATEST}, {_POST_TAGS}
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM post_tags a JOIN post_tags b ON a.post_unique_code = b.post_unique_code AND a.tag < b.tag
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH {_DECODED_LATEST}, {_POST_TAGS}, r AS (
+  SELECT *, row_number() OVER (PARTITION BY tag ORDER BY upload_ts NULLS LAST, post_unique_code) AS rn,
+         count(*) OVER (PARTITION BY tag) AS posts
+  FROM post_tags)
+SELECT tag, make_timestamp(upload_ts * 1000000) AS first_upload, post_unique_code AS first_post,
+       user_id AS first_user, posts
+FROM r WHERE rn = 1
+"""
+
+TOP_TAGGED_USERS_SQL = f"""
+WITH {_DECODED_LATEST}, t AS (
+  SELECT post_unique_code, user_id, unnest(list_distinct(tagged_users)) AS username FROM dlatest),
+c AS (SELECT username, count(*) AS posts, count(DISTINCT user_id) AS taggers FROM t GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY posts DESC, username) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, username, posts, taggers FROM r WHERE rank <= 20
+"""
+
+RISING_HASHTAGS_SQL = f"""
+WITH {_DECODED_LATEST}, w AS (
+  SELECT CAST(date_trunc('week', make_timestamp(upload_ts * 1000000)) AS DATE) AS week,
+         unnest({distinct_tags_sql('hashtag')}) AS tag
+  FROM dlatest WHERE upload_ts IS NOT NULL),
+c AS (SELECT week, tag, count(*) AS posts FROM w GROUP BY 1, 2),
+j AS (
+  SELECT c.week, c.tag, c.posts, coalesce(p.posts, 0) AS prev_posts, c.posts - coalesce(p.posts, 0) AS rise
+  FROM c LEFT JOIN c p ON p.tag = c.tag AND p.week = c.week - INTERVAL 7 DAY),
+r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY rise DESC, posts DESC, tag) AS rank FROM j)
+SELECT week, CAST(rank AS INTEGER) AS rank, tag, posts, prev_posts, rise FROM r WHERE rank <= 10
+"""
