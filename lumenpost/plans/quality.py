@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lumenpost.functions.text import decode_fails, parse_audit_ts, parse_bigint
 from lumenpost.operators.mapping import failing_values, load_mappings
-from lumenpost.plans.reference_sql import big, ts
-from lumenpost.schemas import TABLE_COLUMNS, TYPED
+from lumenpost.plans.reference_sql import big, boolean, py_list, ts
+from lumenpost.schemas import NOT_APPLICABLE_COLUMNS, TABLE_COLUMNS, TYPED
 from lumenpost.session import use_utc
 from lumenpost.sources.landed import read_landed, read_table
 
@@ -240,3 +240,56 @@ WITH r AS (
 SELECT landed_file, stamp, count_if(lag > 24) AS late_rows, count(*) AS rows, max(lag) AS max_lag_hours
 FROM l GROUP BY landed_file, stamp HAVING count_if(lag > 24) > 0
 """
+
+_LANDED_NAME = {"user": "landed_users", "user_account": "landed_accounts",
+                "business_account": "landed_business", "account_post": "landed_posts"}
+
+
+def _decode_sql(column: str, dst_type: str) -> str:
+    if dst_type == "bigint":
+        return big(column)
+    if dst_type == "boolean":
+        return boolean(column)
+    if dst_type == "timestamp":
+        return ts(column)
+    if dst_type == "array<string>":
+        return py_list(column)
+    return column
+
+
+def _fails_sql(table: str, column: str) -> str:
+    allowed_na = f" AND {column} <> 'NA'" if column in NOT_APPLICABLE_COLUMNS else ""
+    return f"({column} IS NOT NULL{allowed_na} AND {_decode_sql(column, TYPED[table][column])} IS NULL)"
+
+
+FAILED_CASTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column, {c} AS value, count(*) AS rows "
+    f"FROM {_LANDED_NAME[table]} WHERE {_fails_sql(table, c)} GROUP BY {c}"
+    for table in ("account_post", "user_account") for c in TABLE_COLUMNS[table]
+    if TYPED[table][c] != "string"
+)
+
+
+def _quality_sql(table: str) -> str:
+    name = _LANDED_NAME[table]
+    checks = {
+        "rows": "count(*)",
+        "repeated_rows": "count(*) - count(DISTINCT t)",
+        "null_key": f"count_if({KEY_COLUMN[table]} IS NULL)",
+        "failed_cast": "count_if(" + " OR ".join(_fails_sql(table, c) for c in TABLE_COLUMNS[table]) + ")",
+        "bad_audit_ts": f"count_if({ts('audit_ts')} IS NULL)",
+    }
+    if table in COUNT_COLUMNS:
+        checks["negative_count"] = "count_if(" + " OR ".join(f"{big(c)} < 0" for c in COUNT_COLUMNS[table]) + ")"
+    if table != "user":
+        checks["orphan_user"] = (f"count_if({big('user_id')} IS NOT NULL AND {big('user_id')} NOT IN "
+                                 f"(SELECT {big('id_num')} FROM landed_users WHERE {big('id_num')} IS NOT NULL))")
+    totals = ", ".join(f"{expr} AS \"{check}\"" for check, expr in checks.items())
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{check}' AS \"check\", CAST(\"{check}\" AS BIGINT) AS bad_rows "
+        f"FROM (SELECT {totals} FROM {name} t)"
+        for check in checks
+    )
+
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality_sql(t) for t in TABLES)

@@ -606,3 +606,22 @@ j AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY rise DESC, posts DESC, tag) AS rank FROM j)
 SELECT week, CAST(rank AS INTEGER) AS rank, tag, posts, prev_posts, rise FROM r WHERE rank <= 10
 """
+
+ACCOUNT_GROWTH_LEADERS_SQL = f"""
+WITH a AS (
+  SELECT {big('user_id')} AS user_id, {ts('audit_ts')} AS audit_ts, {big('followers_count')} AS f
+  FROM landed_accounts),
+m AS (
+  SELECT *, CAST(date_trunc('month', audit_ts) AS DATE) AS month,
+         row_number() OVER (PARTITION BY user_id, date_trunc('month', audit_ts) ORDER BY audit_ts, f) AS up,
+         row_number() OVER (PARTITION BY user_id, date_trunc('month', audit_ts) ORDER BY audit_ts DESC, f DESC) AS down,
+         count(DISTINCT audit_ts) OVER (PARTITION BY user_id, date_trunc('month', audit_ts)) AS captures
+  FROM a WHERE user_id IS NOT NULL AND audit_ts IS NOT NULL AND f IS NOT NULL),
+g AS (
+  SELECT x.month, x.user_id, x.f AS first_followers, y.f AS last_followers,
+         CAST(y.f - x.f AS DOUBLE) / CAST(x.f AS DOUBLE) AS growth
+  FROM m x JOIN m y ON x.user_id = y.user_id AND x.month = y.month AND x.up = 1 AND y.down = 1
+  WHERE x.captures >= 2 AND x.f > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY growth DESC, user_id) AS rank FROM g)
+SELECT month, CAST(rank AS INTEGER) AS rank, user_id, first_followers, last_followers, growth FROM r WHERE rank <= 10
+"""
