@@ -9,6 +9,7 @@ from lumenpost.functions.posts import distinct_tags
 from lumenpost.operators.graph import connected_components, pagerank
 from lumenpost.operators.pairs import co_occurring_pairs
 from lumenpost.plans.landed import decoded
+from lumenpost.plans.reference_sql import decoded_posts_cte, latest_names_cte
 from lumenpost.plans.trends import latest_post_rows, latest_usernames
 
 
@@ -71,3 +72,24 @@ def hashtag_clusters(spark: SparkSession, root: str, min_posts: int = 3, min_ass
         .join(tag_posts.withColumnRenamed("tag", "vertex"), "vertex")
         .select(F.col("vertex").alias("tag"), F.col("component").alias("topic"), "tags", "posts")
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+TAG_EDGES_SQL = f"""WITH {decoded_posts_cte()}, {latest_names_cte()},
+tag_edges AS (
+  SELECT DISTINCT n.username AS src, t.dst
+  FROM (SELECT user_id, unnest(tagged_users) AS dst FROM posts) t JOIN names n ON n.user_id = t.user_id
+  WHERE n.username IS NOT NULL AND t.dst IS NOT NULL AND n.username <> t.dst)"""
+
+# Reachability by recursion: a plain restatement for small graphs, not a method for large ones.
+TAGGED_USER_COMPONENTS_SQL = f"""
+{TAG_EDGES_SQL.replace('WITH ', 'WITH RECURSIVE ', 1)},
+undirected AS (SELECT src AS a, dst AS b FROM tag_edges UNION SELECT dst, src FROM tag_edges),
+reach(v, r) AS (
+  SELECT a, a FROM undirected
+  UNION
+  SELECT u.b, reach.r FROM reach JOIN undirected u ON u.a = reach.v),
+labels AS (SELECT v AS username, min(r) AS component FROM reach GROUP BY v)
+SELECT username, component, count(*) OVER (PARTITION BY component) AS size FROM labels
+"""

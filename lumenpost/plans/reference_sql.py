@@ -93,3 +93,12 @@ def latest_posts_cte(source: str = "posts", name: str = "latest") -> str:
 def distinct_tags_sql(col: str) -> str:
     """Distinct non-empty tags of a list."""
     return f"list_distinct(list_filter(coalesce({col}, []), lambda x: length(x) > 0))"
+
+
+def latest_names_cte(name: str = "names") -> str:
+    """CTE of each account's username from its landed user row with the greatest capture time."""
+    return f"""{name} AS (
+  SELECT user_id, username FROM (
+    SELECT {big('id_num')} AS user_id, username, row_number() OVER (
+      PARTITION BY {big('id_num')} ORDER BY {ts('audit_ts')} DESC, landed_file DESC, username DESC NULLS LAST) AS rn
+    FROM landed_users WHERE {ts('audit_ts')} IS NOT NULL AND {big('id_num')} IS NOT NULL) WHERE rn = 1)"""
