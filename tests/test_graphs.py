@@ -34,3 +34,16 @@ def test_tagged_user_rank_close_to_fixed_point(spark, small):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v, s in expected.items():
         assert abs(got[v] - s) <= 1e-3 * s
+
+
+def test_hashtag_topics_are_components_of_strong_links(spark, small):
+    from collections import defaultdict
+    topics = G.hashtag_clusters(spark, small, min_posts=3, min_association=0.5).collect()
+    members = defaultdict(set)
+    for r in topics:
+        members[r.topic].add(r.tag)
+        assert r.posts >= 3
+    for topic, tags in members.items():
+        assert topic == min(tags)
+        assert all(r.tags == len(members[r.topic]) for r in topics if r.topic == topic)
+    assert len({r.tag for r in topics}) == len(topics)
