@@ -12,6 +12,7 @@ A run folder that already exists is never written again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 import re
 from urllib.parse import urlparse
 
@@ -76,11 +77,12 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
     """As :func:`land_tables`, also returning the rows written per table.
 
     The count is an observed metric of the write itself, so the files are
-    not read again to count them.
+    not read again to count them.  The tables are independent, so their
+    writes are submitted as concurrent Spark jobs.
     """
     fs = FileSystem(spark)
-    out = {}
-    for table, df in tables.items():
+
+    def land(table: str, df: DataFrame) -> tuple[str, int]:
         path = f"{l0_root.rstrip('/')}/{table}"
         with_run = df.join(stamps, "run_id")
         before = set(fs.list_files(path))
@@ -95,8 +97,11 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
         landed = encode_for_landing(with_run, table).observe(written, F.count(F.lit(1)).alias("rows"))
         writer = landed.hint("rebalance", "run").write.mode("append").partitionBy("run")
         write_csv_options(writer).csv(path)
-        out[table] = (path, _rows_written(spark, fs, written, path, before, table))
-    return out
+        return path, _rows_written(spark, fs, written, path, before, table)
+
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        futures = {table: pool.submit(land, table, df) for table, df in tables.items()}
+        return {table: future.result() for table, future in futures.items()}
 
 
 def _rows_written(spark: SparkSession, fs: FileSystem, written: Observation, path: str,
