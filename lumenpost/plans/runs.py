@@ -146,14 +146,20 @@ def curate_landed(spark: SparkSession, l0_root: str, l1_root: str, run_id: str)
         "user_account": (curate_accounts, DATE_KEYS),
         "account_post": (curate_posts, DATE_KEYS),
     }
-    out = {}
-    for table, (curate, keys) in shapes.items():
+
+    def curate_one(table: str) -> str:
+        curate, keys = shapes[table]
         path = f"{l1_root.rstrip('/')}/{table}/run={run_id}"
         if not fs.exists(f"{path}/_SUCCESS"):
             landed = read_landed_csv(spark, f"{l0_root.rstrip('/')}/{table}", table)
             write_snapshot(curate(decode_landed(landed, table)), path, keys)
-        out[table] = path
-    return out
+        return path
+
+    # The three curations are independent jobs; they run concurrently and
+    # the call returns only when all of them have been written.
+    with ThreadPoolExecutor(max_workers=len(shapes)) as pool:
+        futures = {table: pool.submit(curate_one, table) for table in shapes}
+        return {table: future.result() for table, future in futures.items()}
 
 
 def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=CURATED,
