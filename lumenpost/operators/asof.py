@@ -47,7 +47,9 @@ def asof_latest(events: DataFrame, observations: DataFrame, key: str, event_time
         ev.withColumn("_obs", F.lit(None).cast(obs.schema["_obs"].dataType))
         .unionByName(obs.withColumn("_ev", F.lit(None).cast(ev.schema["_ev"].dataType)))
     )
-    w = (Window.partitionBy(key, "_bucket").orderBy("_t", "_is_event")
+    # Observations at the same time are ordered by their values, so the pick
+    # matches the greatest (time, values) used for earlier buckets.
+    w = (Window.partitionBy(key, "_bucket").orderBy("_t", "_is_event", F.col("_obs").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = (
         stream.withColumn("_found", F.last("_obs", ignorenulls=True).over(w))
