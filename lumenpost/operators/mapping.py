@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumenpost.functions.text import decode_column, decode_fails
 
@@ -40,9 +41,21 @@ def load_mappings(mappings: DataFrame, table: str) -> list[Mapping]:
 
 
 def apply_mapping(df: DataFrame, mappings: list[Mapping]) -> DataFrame:
-    """One ``select`` of ``decode(src) AS dst`` in position order."""
-    return df.select(*[decode_column(m.dst_col, m.dst_type, F.col(m.src_col)).alias(m.dst_col)
-                       for m in mappings])
+    """One ``select`` of ``decode(src) AS dst`` in position order.
+
+    Text columns are decoded by the landed-text rules.  A column that already
+    has a type (a reader inferred it) is cast from that type instead: the
+    declared source type is documentation, the actual type decides.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def convert(m: Mapping):
+        src = F.col(m.src_col)
+        if isinstance(types.get(m.src_col), T.StringType):
+            return decode_column(m.dst_col, m.dst_type, src)
+        return src.try_cast(m.dst_type)
+
+    return df.select(*[convert(m).alias(m.dst_col) for m in mappings])
 
 
 def cast_failures(df: DataFrame, mappings: list[Mapping]) -> DataFrame:
