@@ -4,8 +4,9 @@ Both are iterative DataFrame jobs.  Every round is a few joins and grouped
 aggregations over the edge table, so a vertex with a huge degree is handled
 by partial aggregation and skew-aware joins rather than by collecting its
 neighbours.  Each round's result is checkpointed to the shared checkpoint
-folder, so the plan does not grow with the number of rounds and a lost
-executor recomputes one round, not the whole history.
+folder (PageRank: every few iterations), so the plan does not grow with the
+number of rounds and a lost executor recomputes a few rounds, not the whole
+history.
 
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
@@ -104,9 +105,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             .select("vertex", "_has_out", "_old",
                     (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling.scalar() / F.lit(n)))
                     .alias("score"))
-            .checkpoint()
         )
         if i % check_every == 0:
+            # Lineage is cut every few iterations, where convergence is also checked.
+            new = new.checkpoint()
             worst = new.select(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
             scores = new.drop("_old")
             if worst is not None and worst < tolerance:
