@@ -48,3 +48,21 @@ def test_previous_in_order_matches_lag(spark):
     got = previous_in_order(df, "key", ["ts", "code"], ["ts"], F.date_trunc("month", F.timestamp_seconds("ts")))
     lag = df.withColumn("prev_ts", F.lag("ts").over(Window.partitionBy("key").orderBy("ts", "code")))
     assert_same_rows(got.select("key", "code", "ts", "prev_ts"), lag.select("key", "code", "ts", "prev_ts").collect())
+
+
+def test_current_state_merge_is_order_free_and_idempotent(spark):
+    from lumenpost.operators.history import merge_current
+    rng = random.Random(11)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"p{rng.randint(0, 30)}", start + dt.timedelta(hours=rng.randint(0, 500)), rng.randint(0, 99))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "code string, audit_ts timestamp, likes int")
+    a, b = df.where("likes < 50"), df.where("likes >= 50")
+    one = merge_current(merge_current(None, a, "code", ["audit_ts", "likes"], ["likes"]), b, "code",
+                        ["audit_ts", "likes"], ["likes"])
+    other = merge_current(merge_current(None, b, "code", ["audit_ts", "likes"], ["likes"]), a, "code",
+                          ["audit_ts", "likes"], ["likes"])
+    again = merge_current(one, b, "code", ["audit_ts", "likes"], ["likes"])
+    expected = one.collect()
+    assert_same_rows(other, expected)
+    assert_same_rows(again, expected)
