@@ -66,3 +66,20 @@ def test_current_state_merge_is_order_free_and_idempotent(spark):
     expected = one.collect()
     assert_same_rows(other, expected)
     assert_same_rows(again, expected)
+
+
+def test_history_merge_matches_full_rebuild_and_is_idempotent(spark):
+    from lumenpost.operators.history import merge_history, versions_from_captures
+    rng = random.Random(13)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"u{i % 6}", start + dt.timedelta(days=d), rng.random() < 0.3, None if rng.random() < 0.1 else rng.random() < 0.5)
+            for i in range(6) for d in sorted(rng.sample(range(200), 25))]
+    caps = spark.createDataFrame(rows, "user_id string, audit_ts timestamp, private boolean, verified boolean")
+    cut = start + dt.timedelta(days=100)
+    first = merge_history(None, caps.where(caps.audit_ts < cut), "user_id", ["private", "verified"])
+    merged = merge_history(first, caps.where(caps.audit_ts >= cut), "user_id", ["private", "verified"])
+    full = versions_from_captures(caps, "user_id", ["private", "verified"])
+    cols = ["user_id", "private", "verified", "valid_from", "valid_to", "is_current"]
+    assert_same_rows(merged.select(*cols), full.select(*cols).collect())
+    again = merge_history(merged, caps.where(caps.audit_ts >= cut), "user_id", ["private", "verified"])
+    assert_same_rows(again.select(*cols), full.select(*cols).collect())
