@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import brute
-from conftest import assert_same_rows, scale_dir
+from table_checks import assert_same_rows, scale_dir
 from lumenpost.plans import landed as L
 from lumenpost.plans import sketches as S
 from lumenpost.plans import trends as T

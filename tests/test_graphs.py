@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from lumenpost.operators.graph import connected_components
 from lumenpost.plans import graphs as G
 

@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from lumenpost.plans import models as M
 
 CUT = "2024-06-01"

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from lumenpost.operators.asof import asof_latest, previous_in_order
 from lumenpost.operators.topk import top_k
 

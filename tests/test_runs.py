@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset, assert_same_rows
+from table_checks import as_multiset, assert_same_rows
 from lumenpost.operators.curate import curate_posts
 from lumenpost.plans import runs as R
 from lumenpost.plans.profiles import extracted_tables
