@@ -13,41 +13,37 @@ length are encoded whole.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenpost.llm.pieces import PieceEncoder
+from lumenpost.llm.pieces import SPLIT, PieceEncoder, read_ranks
 from lumenpost.llm.texts import read_documents
 
 #: Texts encoded or decoded at a time, in characters: bounds a task's memory.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
+#: Words whose encodings a task keeps before it starts anew.
+MOST_WORDS = 400_000
 
 CONTRACT_PAIRS = """
 WITH RECURSIVE state(word, pos, token, done) AS (
     SELECT word, pos, token, false FROM start_tokens
     UNION ALL
-    SELECT word, pos, CASE WHEN pair = best THEN best // 4294967296 ELSE token END, best IS NULL
-    FROM (
-        SELECT word, pos, token, pair, lag(pair) OVER word_order AS before,
-               min(pair) OVER (word_order ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best
-        FROM (
-            SELECT s.word, s.pos, s.token, p.merged * 4294967296 + s.pos AS pair
-            FROM (SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following
-                  FROM state WHERE NOT done) s
-            LEFT JOIN pairs p ON p.first = s.token AND p.second = s.following
-        )
-        WINDOW word_order AS (PARTITION BY word ORDER BY pos)
-    )
-    WHERE best IS NULL OR before IS DISTINCT FROM best
+    (WITH ranked AS MATERIALIZED (
+        SELECT s.word, s.pos, s.token, s.next_pos, p.merged * 4294967296 + s.pos AS pair
+        FROM (SELECT word, pos, token, lead(token) OVER places AS following, lead(pos) OVER places AS next_pos
+              FROM state WHERE NOT done WINDOW places AS (PARTITION BY word ORDER BY pos)) s
+        LEFT JOIN pairs p ON p.first = s.token AND p.second = s.following),
+     best AS MATERIALIZED (
+        SELECT word, min(pair) AS pair, arg_min(next_pos, pair) AS swallowed FROM ranked GROUP BY word)
+     SELECT r.word, r.pos, CASE WHEN r.pair = b.pair THEN b.pair // 4294967296 ELSE r.token END, b.pair IS NULL
+     FROM ranked r JOIN best b USING (word) WHERE r.pos IS DISTINCT FROM b.swallowed)
 )
 SELECT word, list(token ORDER BY pos) AS tokens FROM state WHERE done GROUP BY word ORDER BY word
 """
@@ -58,22 +54,17 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY text
 """
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ranks from a file of base64 lines."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 class BytePairs:
     """One in-process database with the merge table and the vocabulary of a rank file."""
 
     def __init__(self, path: str):
+        self.words: dict[str, bytes] = {}
         ranks = read_ranks(path)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         first, second, merged = np.array(pairs, np.int64).reshape(-1, 3).T
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.db.register("pairs_in", pa.table({"first": first, "second": second, "merged": merged}))
         self.db.register("vocabulary_in", pa.table({
             "token": pa.array(list(ranks.values()), pa.int64()),
@@ -81,6 +72,15 @@ class BytePairs:
         self.db.execute("CREATE TABLE pairs AS FROM pairs_in")
         self.db.execute("CREATE TABLE vocabulary AS FROM vocabulary_in")
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece of text, whose distinct new words are encoded together."""
+        if len(self.words) > MOST_WORDS:
+            self.words.clear()
+        split = [SPLIT.findall(piece) for piece in pieces]
+        new = list({word for words in split for word in words}.difference(self.words))
+        self.words.update(zip(new, self.encode_words(new), strict=True))
+        return [b"".join([self.words[word] for word in words]) for words in split]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
@@ -113,48 +113,68 @@ class BytePairs:
 @lru_cache(maxsize=1)
 def _database(path: str) -> tuple[BytePairs, PieceEncoder]:
     pairs = BytePairs(path)
-    return pairs, PieceEncoder(pairs.encode_words)
+    return pairs, PieceEncoder(pairs.encode_pieces)
 
 
-def _blocks(sizes: list[int], most: int) -> Iterator[slice]:
+def _blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``BLOCK_CHARS``; a longer text comes alone."""
     start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > most:
-            yield slice(start, i)
+    for i, value in enumerate(batch[column]):
+        size = len(value.as_py() or ())
+        if total and total + size > BLOCK_CHARS:
+            yield batch.slice(start, i - start)
             start, total = i, 0
         total += size
-    yield slice(start, len(sizes))
+    if batch.num_rows:
+        yield batch.slice(start)
+
+
+def _encode_block(texts: pa.Array, ranks_path: str) -> list[np.ndarray]:
+    _, encoder = _database(ranks_path)
+    found = [t or "" for t in texts.to_pylist()]
+    encoder.learn(found)
+    return [np.frombuffer(encoder.encode(t), "<u4").astype(np.int32) for t in found]
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each whole text."""
 
-    @F.pandas_udf("array<int>")
-    def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs, encoder = _database(ranks_path)
-        for part in parts:
-            texts, out = [t or "" for t in part], []
-            for block in _blocks([len(t) for t in texts], BLOCK_CHARS):
-                encoder.learn(texts[block])
-                out += [np.frombuffer(encoder.encode(t), "<u4").astype(np.int32) for t in texts[block]]
-            yield pd.Series(out, dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch, "text"):
+                ids = pa.array(_encode_block(block["text"], ranks_path), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([block["doc_id"], ids], ["doc_id", "ids"])
 
-    return docs.select("doc_id", ids("text").alias("ids"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The columns of ``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
+    """``doc_id`` and ``decoded``, the bytes that the ``ids`` of each row stand for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch, "ids"):
+                texts = _database(ranks_path)[0].decode([np.array(x.values) for x in block["ids"]])
+                yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(texts, pa.binary())],
+                                                 ["doc_id", "decoded"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id, ids, decoded``: encoding and decoding in one task, with one database."""
 
-    @F.pandas_udf("binary")
-    def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs, _ = _database(ranks_path)
-        for part in parts:
-            lists, out = list(part), []
-            for block in _blocks([4 * len(x) for x in lists], BLOCK_CHARS):
-                out += pairs.decode(lists[block])
-            yield pd.Series(out, dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch, "text"):
+                ids = _encode_block(block["text"], ranks_path)
+                texts = _database(ranks_path)[0].decode(ids)
+                yield pa.RecordBatch.from_arrays(
+                    [block["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.binary())],
+                    ["doc_id", "ids", "decoded"])
 
-    return encoded.withColumn("decoded", text("ids"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, ids array<int>, decoded binary")
 
 
 def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -163,7 +183,7 @@ def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | No
     ``tokenizer_dir`` holds the rank file; by default ``TOKENIZER_DIR`` names it.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode(encode(read_documents(spark, root), path), path).select(
+    return round_trip(read_documents(spark, root), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

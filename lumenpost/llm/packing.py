@@ -20,11 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from lumenpost.llm.pieces import PieceEncoder
+from lumenpost.llm.pieces import SPLIT, PieceEncoder, read_ranks
 from lumenpost.llm.texts import read_documents
 
 SEQUENCE_TOKENS = 1024
@@ -34,12 +34,13 @@ GROUP_DOCUMENTS = 10_000
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    tokenizer = Tokenizer.from_file(path)
+def _encoder(ranks_path: str) -> PieceEncoder:
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=read_ranks(ranks_path),
+                                 special_tokens={})
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch(words, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        for piece in pieces:
+            yield encoding.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
 
     return PieceEncoder(encode)
 
@@ -70,7 +71,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pieces(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's tokens cut into pieces of at most ``capacity``, with a checksum of their ids.
 
     Returns ``doc_id, start, length, ids_crc32, doc_tokens``.
@@ -78,12 +79,12 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = _encoder(ranks_path)
         for batch in batches:
-            at, rows, texts = [], [], [t or "" for t in batch["text"].to_pylist()]
-            encoder.learn(texts)
-            for i, text in enumerate(texts):
-                ids = encoder.encode(text) + end
+            at, rows = [], []
+            for i, text in enumerate(batch["text"]):
+                encoder.make_room()
+                ids = encoder.encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start:4 * (start + capacity)]
@@ -98,14 +99,14 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece with its sequence and its offset there.
 
     Returns the columns of :func:`pieces` with ``sequence_id`` and ``offset``.
     Pieces of a sequence follow each other without gaps from offset 0.
     """
     groups = docs.count() // GROUP_DOCUMENTS + 1
-    cut = pieces(docs, tokenizer_path, capacity)
+    cut = pieces(docs, ranks_path, capacity)
 
     def fill(table: pa.Table) -> pa.Table:
         # A fixed order first, so that a repeated task packs alike.
@@ -125,7 +126,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS)
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens.
 
-    ``tokenizer_dir`` holds the tokenizer's file; by default ``TOKENIZER_DIR`` names it.
+    ``tokenizer_dir`` holds the vocabulary's ranks; by default ``TOKENIZER_DIR`` names it.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(read_documents(spark, root), os.path.join(folder, "byte_bpe_50k.json"))
+    return pack(read_documents(spark, root), os.path.join(folder, "byte_bpe_50k.tiktoken"))

@@ -1,12 +1,13 @@
-"""Splitting text the way byte-level tokenizers do, with each distinct word encoded once.
+"""Splitting text the way byte-level tokenizers do, with each distinct piece encoded once.
 
 The split pattern never joins a word with what stands before its leading space,
 so a text is cut at spaces first and the pieces are looked up whole.  Only
-pieces that were not seen before are split by the pattern and encoded.
+pieces that were not seen before are encoded.
 """
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Callable, Iterable
 
 import regex
@@ -16,70 +17,71 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 LONG_SPACE = regex.compile(r"\s\s")
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and their ranks from a file of base64 lines."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class _Lookup(dict):
     """Encodings by piece; a piece that is missing is encoded on its first use."""
 
-    def __init__(self, encode: Callable[[str], bytes], before: str):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], before: str):
         super().__init__()
         self.encode, self.before = encode, before
 
+    def learn(self, pieces: set[str]) -> None:
+        new = [p for p in pieces if p not in self]
+        if new:
+            self.update(zip(new, self.encode([self.before + p for p in new]), strict=True))
+
     def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = self.encode(self.before + piece)
-        return found
+        self.learn({piece})
+        return self[piece]
 
 
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, keeping the encodings of distinct pieces.
 
-    ``encode_words`` gets distinct words as the pattern splits them and returns
-    the ids of each as bytes.  Once ``most`` encodings are kept, :meth:`learn`
-    starts the store anew, which costs time, never results.
+    ``encode_pieces`` returns the ids of each piece as bytes.  Once ``most``
+    encodings are kept, :meth:`make_room` starts the store anew, which costs
+    time, never results.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
-        self.encode_words, self.most = encode_words, most
-        self._clear()
-
-    def _clear(self) -> None:
-        self.words: dict[str, bytes] = {}
-        self.first, self.after = _Lookup(self._piece, ""), _Lookup(self._piece, " ")
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], most: int = 300_000):
+        self.most = most
+        self.first, self.after = _Lookup(encode_pieces, ""), _Lookup(encode_pieces, " ")
 
-    def _piece(self, piece: str) -> bytes:
-        words = SPLIT.findall(piece)
-        missing = [w for w in dict.fromkeys(words) if w not in self.words]
-        if missing:
-            self.words.update(zip(missing, self.encode_words(missing), strict=True))
-        return b"".join(map(self.words.__getitem__, words))
+    def make_room(self) -> None:
+        if len(self.first) + len(self.after) > self.most:
+            self.first.clear()
+            self.after.clear()
 
     def learn(self, texts: Iterable[str]) -> None:
         """Encode all new pieces of some texts in one call, where calls are dear."""
-        if len(self.words) + len(self.after) > 2 * self.most:
-            self._clear()
-        heads: set[str] = set()
+        self.make_room()
+        heads: set[str] = {"\n"}
         rest: set[str] = set()
         for text in texts:
-            if not LONG_SPACE.search(text):
-                for line in text.split("\n"):
-                    head, *others = line.split(" ")
-                    heads.add(head)
-                    rest.update(others)
-        new = [(self.first, p, SPLIT.findall(p)) for p in heads.difference(self.first)]
-        new += [(self.after, p, SPLIT.findall(" " + p)) for p in rest.difference(self.after)]
-        missing = list(dict.fromkeys(w for _, _, words in new for w in words if w not in self.words))
-        if missing:
-            self.words.update(zip(missing, self.encode_words(missing), strict=True))
-        for store, piece, words in new:
-            store[piece] = b"".join(map(self.words.__getitem__, words))
+            if LONG_SPACE.search(text):
+                heads.update(SPLIT.findall(text))
+                continue
+            for line in text.split("\n"):
+                head, *others = line.split(" ")
+                heads.add(head)
+                rest.update(others)
+        self.first.learn(heads)
+        self.after.learn(rest)
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text, as little-endian unsigned 32-bit integers."""
         if LONG_SPACE.search(text):
-            return self._piece(text)
+            return b"".join([self.first[word] for word in SPLIT.findall(text)])
         out: list[bytes] = []
         for i, line in enumerate(text.split("\n")):
             if i:
                 out.append(self.first["\n"])
             head, *rest = line.split(" ")
             out.append(self.first[head])
-            out.extend(map(self.after.__getitem__, rest))
+            out.extend([self.after[piece] for piece in rest])
         return b"".join(out)

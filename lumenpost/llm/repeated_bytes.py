@@ -16,6 +16,7 @@ left is given as bytes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -131,7 +132,7 @@ def _later_windows(strings: list[bytes], entries: list[np.ndarray], size: int) -
 
 def earlier_windows(texts: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
     """For each text, spans of the windows of ``size`` bytes that also start earlier."""
-    count, part = buckets(texts.sparkSession), max(1, size // 3)
+    count, part = buckets(texts.sparkSession), max(1, size // 4)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in repeats.blocks(batches):
@@ -162,10 +163,12 @@ def earlier_windows(texts: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
             columns = [anchor, id_, crc.astype("u4"), start.astype("u4"), length.astype("u4"), place.astype("u4"),
                        prefix.astype("u4")]
             for rows, tail in ((np.array(order)[~settled[order]], tails), (np.flatnonzero(settled), None)):
-                to = bucket[rows] if tail else (repeats.mix(first[rows].astype("u8")) % np.uint64(count)).astype("i8")
+                if not len(rows):
+                    continue
+                to = bucket[rows] if tail else np.full(len(rows), int(id_[rows[0]]) % count)
                 out = repeats.deal(to, [c[rows] for c in columns])
                 yield out.append_column("tails", pa.array(
-                    [b"".join(tail[b]) if tail else None for b in out["bucket"].to_pylist()], pa.binary()))
+                    [zlib.compress(b"".join(tail[b]), 1) if tail else None for b in out["bucket"].to_pylist()], pa.binary()))
 
     def settle(table: pa.Table) -> pa.Table:
         known = repeats.gathered(table.filter(pc.is_null(table["tails"])), ENTRY)
@@ -173,8 +176,8 @@ def earlier_windows(texts: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
         entries = repeats.gathered(table, ENTRY)
         runs, at = [], 0
         for tails, ids in zip(table["tails"].to_pylist(), table["c1"].to_pylist(), strict=True):
-            run, before, done = [], b"", 0
-            for i in range(at, at + len(ids) // 8):
+            tails, run, before, done = zlib.decompress(tails), [], b"", 0
+            for i in range(at, at + len(repeats.unpacked(ids, "i8")) // 8):
                 prefix, total = int(entries[6][i]), int(entries[4][i]) - 1 + size
                 before = before[:prefix] + tails[done:done + total - prefix]
                 done += total - prefix

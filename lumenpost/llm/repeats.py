@@ -15,6 +15,7 @@ adds one entry for each task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -111,19 +112,28 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(start), texts
 
 
+def packed(part: np.ndarray) -> bytes:
+    return part.tobytes() if part.dtype == np.uint64 else zlib.compress(part.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str) -> bytes:
+    return data if kind == "u8" else zlib.decompress(data)
+
+
 def deal(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket, holding its part of every column as bytes."""
+    """One row for each bucket, holding its part of every column as bytes, compressed but for hashes."""
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(order)], strict=True))
-    parts = [pa.array([c[a:b].tobytes() for a, b in cuts], pa.binary()) for c in (x[order] for x in columns)]
+    parts = [pa.array([packed(c[a:b]) for a, b in cuts], pa.binary()) for c in (x[order] for x in columns)]
     return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *parts],
                                       ["bucket", *(f"c{i}" for i in range(len(columns)))])
 
 
 def gathered(table: pa.Table, kinds: list[str]) -> list[np.ndarray]:
     """The columns that :func:`deal` packed, put together again."""
-    return [np.frombuffer(b"".join(table[f"c{i}"].to_pylist()), kind) for i, kind in enumerate(kinds)]
+    return [np.frombuffer(b"".join(unpacked(x, kind) for x in table[f"c{i}"].to_pylist()), kind)
+            for i, kind in enumerate(kinds)]
 
 
 def identified(docs: DataFrame) -> DataFrame:
