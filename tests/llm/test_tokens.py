@@ -11,17 +11,18 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lumenpost.llm import byte_pairs, packing
-from lumenpost.llm.pieces import SPLIT
+from lumenpost.llm.pieces import SPLIT, read_ranks
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
 VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
+PACK_RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 TEXTS = [None, "", " ", "  a   b\n\n c\t\t d ", "it's we'll 12 3!! ??", "\n \n x\r\n  y", "日本語 テスト é", "a" * 300,
          "word " * 5000, "<|endoftext|> x", "x\n", "same", "same"]
 
 
 def library():
-    return tiktoken.Encoding("own", pat_str=SPLIT.pattern, mergeable_ranks=byte_pairs.read_ranks(RANKS),
+    return tiktoken.Encoding("own", pat_str=SPLIT.pattern, mergeable_ranks=read_ranks(RANKS),
                              special_tokens={})
 
 
@@ -29,10 +30,10 @@ def test_encoding_and_decoding_match_the_library(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids int")
     encoded = byte_pairs.encode(docs, RANKS)
     slow = library()
-    for row in byte_pairs.decode(encoded, RANKS).collect():
-        text = TEXTS[row.doc_id] or ""
-        assert row.ids == slow.encode_ordinary(text)
-        assert bytes(row.decoded) == text.encode()
+    for row in encoded.collect():
+        assert row.ids == slow.encode_ordinary(TEXTS[row.doc_id] or "")
+    decoded = {r.doc_id: bytes(r.decoded) for r in byte_pairs.decode(encoded, RANKS).collect()}
+    assert decoded == {i: (t or "").encode() for i, t in enumerate(TEXTS)}
     assert encoded.limit(0).count() == 0
 
 
@@ -48,7 +49,7 @@ def test_packing_keeps_every_token_once_and_leaves_no_gaps(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, part int")
     slow = Tokenizer.from_file(VOCABULARY)
     slow.encode_special_tokens = True
-    pieces = packing.pack(docs, VOCABULARY).toPandas()
+    pieces = packing.pack(docs, PACK_RANKS).toPandas()
     for doc_id, own in pieces.groupby("doc_id"):
         ids = np.array([*slow.encode(TEXTS[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
         own = own.sort_values("start")
@@ -60,7 +61,7 @@ def test_packing_keeps_every_token_once_and_leaves_no_gaps(spark):
         own = own.sort_values("offset")
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]]
         assert own["length"].sum() <= 1024
-    assert packing.pack(docs.limit(0), VOCABULARY).count() == 0
+    assert packing.pack(docs.limit(0), PACK_RANKS).count() == 0
 
 
 def test_first_fit_decreasing_matches_a_plain_scan():
