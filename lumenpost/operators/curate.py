@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lumenpost.functions.posts import date_parts, per_hundred_views, utc_date_of_epoch
+from lumenpost.schemas import TYPED
 
 CURATED_USER_COLUMNS = ["id_user", "id_num", "username", "full_name", "external_url"]
 CURATED_ACCOUNT_COLUMNS = [
@@ -59,3 +61,12 @@ def curate_posts(posts: DataFrame, legacy: bool = False, keep: Sequence[str] = (
         .withColumns(date_parts(utc_date_of_epoch("upload_ts")))
         .select(*CURATED_POST_COLUMNS, *keep)
     )
+
+
+CURATIONS = {"user": curate_users, "user_account": curate_accounts, "account_post": curate_posts}
+
+
+def curated_schema(spark: SparkSession, table: str) -> StructType:
+    """The declared schema of a curated table, date columns included."""
+    typed = ", ".join(f"{name} {kind}" for name, kind in TYPED[table].items())
+    return CURATIONS[table](spark.createDataFrame([], typed)).schema

@@ -16,6 +16,7 @@ from lumenpost.functions.posts import per_hundred_views
 from lumenpost.operators.curate import curate_accounts as curate_account_rows
 from lumenpost.operators.curate import curate_posts as curate_post_rows
 from lumenpost.operators.curate import curate_users as curate_user_rows
+from lumenpost.operators.curate import curated_schema
 from lumenpost.operators.mapping import apply_mapping, cast_failures, load_mappings
 from lumenpost.plans.reference_sql import big, boolean, decoded_posts_cte, epoch_date_expr, rate, ts
 from lumenpost.schemas import TABLE_COLUMNS, landed_text_schema
@@ -93,14 +94,14 @@ def curate_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Curate landed account rows into the L1 table partitioned by capture date."""
     out = new_work_dir(spark, "l1")
     path = curate_accounts_job(spark, read_landed(spark, root, "user_account"), out, run_stamp())
-    return read_partitioned(spark, path)
+    return read_partitioned(spark, path, curated_schema(spark, "user_account"))
 
 
 def curate_posts(spark: SparkSession, root: str) -> DataFrame:
     """Curate landed post rows into the L1 table partitioned by upload date."""
     out = new_work_dir(spark, "l1")
     path = curate_posts_job(spark, read_landed(spark, root, "account_post"), out, run_stamp())
-    return read_partitioned(spark, path)
+    return read_partitioned(spark, path, curated_schema(spark, "account_post"))
 
 
 def curate_posts_legacy(spark: SparkSession, root: str) -> DataFrame:
@@ -108,16 +109,21 @@ def curate_posts_legacy(spark: SparkSession, root: str) -> DataFrame:
     return curate_post_rows(decoded(spark, root, "account_post", keep_file=False), legacy=True)
 
 
-def posts_on_day(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
-    """One upload day's curated posts, read from the date-partitioned L1 table.
+def read_posts_on_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """One upload day's posts from an existing date-partitioned L1 table at ``path``.
 
-    The filter is on the partition columns, so the scan lists only that
+    The filter is on the partition columns, so the scan reads only that
     day's directory (``PartitionFilters`` in the plan).
     """
+    table = read_partitioned(spark, path, curated_schema(spark, "account_post"))
+    return table.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
+
+
+def posts_on_day(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Curate the landed posts, then read one upload day back from the L1 table."""
     out = new_work_dir(spark, "l1")
     path = curate_posts_job(spark, read_landed(spark, root, "account_post"), out, run_stamp())
-    table = read_partitioned(spark, path)
-    return table.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
+    return read_posts_on_day(spark, path, day)
 
 
 # --- mapped loads --------------------------------------------------------------

@@ -7,22 +7,27 @@ Landed files follow one layout under a caller-supplied L0 root::
 The run folder is written by ``partitionBy`` on the extraction run's stamp,
 so one job lands every run present in its input, each under its own folder.
 A run folder that already exists is never written again.
+
+The scheduled run lands its files as one folder that appears whole
+(``<l0>/<table>/batch=<run_id>/run=.../``), then claims what has landed by
+moving it to ``claimed/run=<run_id>``, and curates and archives exactly that.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumenpost.functions.text import encode_audit_ts, encode_bool, encode_list_text
-from lumenpost.operators.curate import curate_accounts, curate_posts, curate_users
+from lumenpost.operators.curate import CURATIONS, curated_schema
 from lumenpost.plans.profiles import extracted_tables
-from lumenpost.schemas import NOT_APPLICABLE_COLUMNS, TABLE_COLUMNS, TYPED
+from lumenpost.schemas import NOT_APPLICABLE_COLUMNS, TABLE_COLUMNS, TYPED, landed_text_schema
 from lumenpost.session import new_work_dir, use_utc
 from lumenpost.sources.files import FileSystem
 from lumenpost.sources.landed import CSV_OPTIONS, decode_landed, read_landed_csv, read_table
@@ -30,7 +35,7 @@ from lumenpost.sources.profiles import rejected_fetches, valid_profiles
 from lumenpost.sources.sinks import DATE_KEYS, read_partitioned, write_snapshot
 
 RUN_FORMAT = "yyyyMMdd'T'HHmmss"
-CURATED = ("user", "user_account", "account_post")
+CURATED = tuple(CURATIONS)
 
 
 def encode_for_landing(df: DataFrame, table: str) -> DataFrame:
@@ -58,22 +63,20 @@ def run_stamps(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("run_id").agg(F.date_format(F.min("captured_at"), RUN_FORMAT).alias("run"))
 
 
-def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame, l0_root: str,
-                skip_landed: bool = False) -> dict[str, str]:
+def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame, l0_root: str) -> dict[str, str]:
     """Write each table as headered CSV under ``<l0_root>/<table>/run=<stamp>/``.
 
-    Never writes into a run folder that already holds files: that is an
-    error, or with ``skip_landed`` those runs are left out (a rerun lands only
-    what is missing).  Rows are rebalanced by run before writing, so a run
-    lands as a few moderate files (multi-line CSV cannot be split on read)
-    and a very large run is still spread over tasks.
+    Writing into a run folder that already exists is an error.  Rows are
+    rebalanced by run before writing, so a run lands as a few moderate files
+    (multi-line CSV cannot be split on read) and a very large run is still
+    spread over tasks.
     """
-    landed = land_tables_counted(spark, tables, stamps, l0_root, skip_landed)
+    landed = land_tables_counted(spark, tables, stamps, l0_root)
     return {t: path for t, (path, _) in landed.items()}
 
 
 def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataFrame,
-                        l0_root: str, skip_landed: bool = False) -> dict[str, tuple[str, int]]:
+                        l0_root: str) -> dict[str, tuple[str, int]]:
     """As :func:`land_tables`, also returning the rows written per table.
 
     The count is an observed metric of the write itself, so the files are
@@ -84,37 +87,23 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
 
     def land(table: str, df: DataFrame) -> tuple[str, int]:
         path = f"{l0_root.rstrip('/')}/{table}"
-        with_run = df.join(stamps, "run_id")
-        before = set(fs.list_files(path))
-        existing = {p.split("run=")[1].split("/")[0] for p in before if "run=" in p}
-        if existing and skip_landed:
-            with_run = with_run.where(~F.col("run").isin(sorted(existing)))
-        elif existing:
-            clash = with_run.where(F.col("run").isin(sorted(existing))).limit(1).count()
-            if clash:
+        existing = [(p.rsplit("run=", 1)[1],) for p in fs.list_dirs(path) if "run=" in p]
+        if existing:
+            clash = stamps.join(spark.createDataFrame(existing, "run string"), "run", "left_semi")
+            if not df.join(clash, "run_id", "left_semi").isEmpty():
                 raise FileExistsError(f"a run folder under {path} already exists")
         written = Observation(f"landed_{table}")
-        landed = encode_for_landing(with_run, table).observe(written, F.count(F.lit(1)).alias("rows"))
-        writer = landed.hint("rebalance", "run").write.mode("append").partitionBy("run")
-        write_csv_options(writer).csv(path)
-        return path, _rows_written(spark, fs, written, path, before, table)
+        landed = encode_for_landing(df.join(stamps, "run_id"), table).hint("rebalance", "run")
+        counted = landed.observe(written, F.count(F.lit(1)).alias("rows"))
+        write_csv_options(counted.write.mode("append").partitionBy("run")).csv(path)
+        # A write of no rows may run no task, and then observes nothing.
+        return path, int(written.get.get("rows", 0))
 
     with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
         futures = {table: pool.submit(land, table, df) for table, df in tables.items()}
         return {table: future.result() for table, future in futures.items()}
 
 
-def _rows_written(spark: SparkSession, fs: FileSystem, written: Observation, path: str,
-                  before: set[str], table: str) -> int:
-    """Rows of a landing write: its observed count, or (when the write ran no task
-    because there was nothing to write) the rows of the files it added."""
-    try:
-        return int(written.get["rows"])
-    except Exception:
-        new_files = sorted(set(fs.list_files(path)) - before)
-        return read_landed_csv(spark, new_files, table).count() if new_files else 0
-
-
 def write_csv_options(writer):
     return writer.options(**CSV_OPTIONS).option("emptyValue", '""').option("nullValue", "")
 
@@ -134,31 +123,42 @@ def land_profile_batch(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, "table_name string, files bigint, rows bigint")
 
 
+def needs_writing(fs: FileSystem, path: str, incomplete: str) -> bool:
+    """Whether a run's output at ``path`` is still to be written.
+
+    What an interrupted run left there without ``_SUCCESS`` is first moved to
+    a new folder under ``incomplete``.
+    """
+    if fs.exists(f"{path}/_SUCCESS"):
+        return False
+    if fs.exists(path):
+        fs.move(path, f"{incomplete}/{uuid.uuid4().hex}")
+    return True
+
+
 def curate_landed(spark: SparkSession, l0_root: str, l1_root: str, run_id: str) -> dict[str, str]:
     """Curate the landed user, account and post files into L1 snapshots for ``run_id``.
 
-    A snapshot that already exists for the run is kept as it is, so rerunning
-    a run adds no rows.
+    A complete snapshot of the run is kept as it is, so rerunning a run adds
+    no rows.  One that an interrupted run left without ``_SUCCESS`` is moved
+    to ``<l1_root>/_incomplete`` and written again.
     """
     fs = FileSystem(spark)
-    shapes = {
-        "user": (curate_users, ()),
-        "user_account": (curate_accounts, DATE_KEYS),
-        "account_post": (curate_posts, DATE_KEYS),
-    }
+    l1 = l1_root.rstrip("/")
 
     def curate_one(table: str) -> str:
-        curate, keys = shapes[table]
-        path = f"{l1_root.rstrip('/')}/{table}/run={run_id}"
-        if not fs.exists(f"{path}/_SUCCESS"):
-            landed = read_landed_csv(spark, f"{l0_root.rstrip('/')}/{table}", table)
-            write_snapshot(curate(decode_landed(landed, table)), path, keys)
+        path = f"{l1}/{table}/run={run_id}"
+        if needs_writing(fs, path, f"{l1}/_incomplete"):
+            source = f"{l0_root.rstrip('/')}/{table}"
+            landed = (read_landed_csv(spark, source, table) if fs.exists(source)
+                      else spark.createDataFrame([], landed_text_schema(table, with_file=False)))
+            write_snapshot(CURATIONS[table](decode_landed(landed, table)), path, () if table == "user" else DATE_KEYS)
         return path
 
     # The three curations are independent jobs; they run concurrently and
     # the call returns only when all of them have been written.
-    with ThreadPoolExecutor(max_workers=len(shapes)) as pool:
-        futures = {table: pool.submit(curate_one, table) for table in shapes}
+    with ThreadPoolExecutor(max_workers=len(CURATIONS)) as pool:
+        futures = {table: pool.submit(curate_one, table) for table in CURATIONS}
         return {table: future.result() for table, future in futures.items()}
 
 
@@ -210,29 +210,74 @@ def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=
     return report.select("landed_file", "table_name", "rows")
 
 
-def daily_run(spark: SparkSession, root: str, run_id: str | None = None, work_root: str | None = None) -> DataFrame:
+def land_batch(spark: SparkSession, profiles: DataFrame, work: str, run_id: str) -> None:
+    """Land the extracted tables as ``<work>/l0/<table>/batch=<run_id>``, each at most once.
+
+    The files are written beside the landing folders and moved in with one
+    rename per table, so an interrupted landing leaves nothing that a later
+    step could read.  A batch counts as landed wherever it is by now: in the
+    landing folder, claimed by a run, or archived.
+    """
+    fs = FileSystem(spark)
+    missing = {
+        table: df for table, df in extracted_tables(profiles).items()
+        if not fs.matches(f"{work}/{{l0,claimed/*,processed/*}}/{table}/batch={run_id}")
+    }
+    staged = land_tables(spark, missing, run_stamps(profiles), f"{work}/l0/_landing/{uuid.uuid4().hex}")
+    for table, path in staged.items():
+        fs.move(path, f"{work}/l0/{table}/batch={run_id}")
+
+
+def claim_landed(spark: SparkSession, work: str, run_id: str) -> str:
+    """Move what has landed so far to ``<work>/claimed/run=<run_id>`` and return that folder.
+
+    Whatever lands later, even under the same folder name, stays in the
+    landing folder for the next run.  A table whose snapshot for this run is
+    complete claims nothing more.
+    """
+    fs = FileSystem(spark)
+    claimed = f"{work}/claimed/run={run_id}"
+    for table in CURATED:
+        if fs.exists(f"{work}/l1/{table}/run={run_id}/_SUCCESS"):
+            continue
+        for entry in fs.list_entries(f"{work}/l0/{table}"):
+            target = f"{claimed}/{table}/{entry.rsplit('/', 1)[1]}"
+            if not fs.exists(target):
+                fs.move(entry, target)
+    return claimed
+
+
+def daily_run(spark: SparkSession, root: str, run_id: str | None = None, work_root: str | None = None,
+              runs: list[int] | None = None) -> DataFrame:
     """One scheduled run over the stored fetches: extract, land, curate, then archive.
 
-    Invalid payloads are set aside in a quarantine table.  Landed files are
-    archived only after all three curations have been written.  Rerunning
-    with the same ``run_id`` and ``work_root`` keeps the existing L1
-    snapshots, so no curated row is added twice.
+    ``runs`` names the extraction runs to process (default: all stored
+    fetches), so that each scheduled run can take only its own.  Invalid
+    payloads are set aside in a quarantine table.  The run curates the files
+    that have landed when curation starts, and archives exactly those once
+    all three curations have been written.  Rerunning an interrupted run with
+    the same ``run_id``, ``work_root`` and ``runs`` finishes it without losing
+    or repeating rows.
     """
     use_utc(spark)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    work = work_root or new_work_dir(spark, "daily-run")
+    work = (work_root or new_work_dir(spark, "daily-run")).rstrip("/")
     fetches = read_table(spark, root, "profile_docs")
+    if runs is not None:
+        fetches = fetches.where(F.col("run_id").isin(runs))
     fs = FileSystem(spark)
-    if not fs.exists(f"{work}/quarantine/run={run_id}/_SUCCESS"):
-        rejected_fetches(fetches).write.mode("overwrite").parquet(f"{work}/quarantine/run={run_id}")
+    quarantine = f"{work}/quarantine/run={run_id}"
+    if needs_writing(fs, quarantine, f"{work}/quarantine/_incomplete"):
+        rejected_fetches(fetches).write.parquet(quarantine)
     profiles = valid_profiles(fetches).persist()
     try:
-        land_tables(spark, extracted_tables(profiles), run_stamps(profiles), f"{work}/l0", skip_landed=True)
+        land_batch(spark, profiles, work, run_id)
     finally:
         profiles.unpersist()
-    l1 = curate_landed(spark, f"{work}/l0", f"{work}/l1", run_id)
-    rows = {t: (spark.read.parquet(p) if t == "user" else read_partitioned(spark, p)).count() for t, p in l1.items()}
-    archived = archive_landed(spark, f"{work}/l0", f"{work}/processed", CURATED)
+    claimed = claim_landed(spark, work, run_id)
+    l1 = curate_landed(spark, claimed, f"{work}/l1", run_id)
+    rows = {t: read_partitioned(spark, p, curated_schema(spark, t)).count() for t, p in l1.items()}
+    archived = archive_landed(spark, claimed, f"{work}/processed", CURATED)
     files = {r.table_name: r.n for r in archived.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     return spark.createDataFrame([(t, rows[t], files.get(t, 0)) for t in CURATED],
                                  "table_name string, rows bigint, archived_files bigint")

@@ -60,6 +60,17 @@ class FileSystem:
             return []
         return sorted(st.getPath().toString() for st in self._fs(root).listStatus(self._path(root)) if st.isDirectory())
 
+    def list_entries(self, root: str) -> list[str]:
+        """Files and folders directly under ``root`` (names starting with _ or . skipped)."""
+        if not self.exists(root):
+            return []
+        paths = [st.getPath() for st in self._fs(root).listStatus(self._path(root))]
+        return sorted(p.toString() for p in paths if p.getName()[0] not in "_.")
+
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder fits the glob ``pattern``."""
+        return bool(self._fs(pattern).globStatus(self._path(pattern)))
+
     def delete(self, path: str) -> None:
         """Delete a file, or a folder with its contents."""
         self._fs(path).delete(self._path(path), True)

@@ -10,6 +10,7 @@ file from every task, while adaptive execution still splits a hot date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lumenpost.sources.landed import CSV_OPTIONS
 
@@ -52,9 +53,13 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     return path
 
 
-def read_partitioned(spark, path: str) -> DataFrame:
-    """Read a date-partitioned Parquet table back; partition values become ints."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_partitioned(spark, path: str, schema: StructType) -> DataFrame:
+    """Read a date-partitioned Parquet table back with its declared schema.
+
+    Types are not guessed from folder names, so an empty table and one whose
+    dates are all null read back with the same columns as any other.
+    """
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import as_multiset, assert_same_rows
-from lumenpost.operators.curate import curate_posts
+from lumenpost.operators.curate import curate_posts, curated_schema
 from lumenpost.plans import runs as R
 from lumenpost.plans.profiles import extracted_tables
 from lumenpost.schemas import TABLE_COLUMNS
@@ -16,6 +17,7 @@ from lumenpost.session import new_work_dir
 from lumenpost.sources.files import FileSystem
 from lumenpost.sources.landed import decode_landed, read_landed_csv, read_table
 from lumenpost.sources.profiles import valid_profiles
+from lumenpost.sources.sinks import DATE_KEYS, read_partitioned, write_snapshot
 
 
 def test_landed_files_decode_to_extracted_tables(spark, small):
@@ -152,3 +154,92 @@ def test_daily_run_rerun_adds_no_curated_rows(spark, tiny):
     assert {t: v[0] for t, v in first.items()} == {t: extracted[t].count() for t in first}
     assert {t: v[0] for t, v in second.items()} == {t: v[0] for t, v in first.items()}
     assert all(v[1] > 0 for v in first.values())
+
+
+def _counts(report):
+    return {r.table_name: (r.rows, r.archived_files) for r in report.collect()}
+
+
+def _curated_total(spark, work, table):
+    return spark.read.schema(curated_schema(spark, table)).parquet(f"{work}/l1/{table}").count()
+
+
+def test_file_landing_during_a_run_waits_for_the_next(spark, tiny, monkeypatch):
+    work = new_work_dir(spark, "test-late")
+    late = _late_users(spark, tiny)
+    curate = R.curate_landed
+
+    def curate_then_land(spark, l0, l1, run_id):
+        paths = curate(spark, l0, l1, run_id)
+        R.write_csv_options(late.write).csv(f"{work}/l0/user/batch=20240102T100000")
+        return paths
+
+    monkeypatch.setattr(R, "curate_landed", curate_then_land)
+    first = _counts(R.daily_run(spark, tiny, "20240102T100000", work))
+    monkeypatch.undo()
+    assert FileSystem(spark).list_files(f"{work}/l0/user")
+    second = _counts(R.daily_run(spark, tiny, "20240103T100000", work, runs=[]))
+    assert second["user"][0] == late.count() and second["user"][1] > 0
+    assert second["account_post"] == (0, 0)
+    assert _curated_total(spark, work, "user") == first["user"][0] + late.count()
+    assert FileSystem(spark).list_files(f"{work}/l0/user") == []
+
+
+def _late_users(spark, root):
+    return read_table(spark, root, "landed_users").select(*TABLE_COLUMNS["user"]).limit(5)
+
+
+@pytest.mark.parametrize("step", ["land", "claim", "curate", "archive"])
+def test_interrupted_run_is_finished_by_its_rerun(spark, tiny, monkeypatch, step):
+    work = new_work_dir(spark, f"test-stop-{step}")
+    run_id = "20240102T100000"
+
+    class Stopped(Exception):
+        pass
+
+    with monkeypatch.context() as m:
+        moves = []
+        move = FileSystem.move
+
+        def stop_at_second_move(self, src, dst):
+            kind = "land" if "/_landing/" in src else "claim" if "/claimed/" in dst else "archive"
+            moves.append(kind)
+            if kind == step and moves.count(kind) == 2:
+                raise Stopped
+            move(self, src, dst)
+
+        def half_written(df, path, keys=()):
+            df.limit(3).write.parquet(f"{path}/year=2024")
+            raise Stopped
+
+        m.setattr(FileSystem, "move", stop_at_second_move)
+        if step == "curate":
+            m.setattr(R, "write_snapshot", half_written)
+        with pytest.raises(Stopped):
+            R.daily_run(spark, tiny, run_id, work)
+    R.daily_run(spark, tiny, run_id, work)
+    extracted = extracted_tables(valid_profiles(read_table(spark, tiny, "profile_docs")))
+    for table in R.CURATED:
+        assert _curated_total(spark, work, table) == extracted[table].count()
+        assert FileSystem(spark).list_files(f"{work}/l0/{table}") == []
+
+
+def test_each_run_id_processes_only_its_own_extraction_runs(spark, tiny):
+    work = new_work_dir(spark, "test-own")
+    profiles = valid_profiles(read_table(spark, tiny, "profile_docs"))
+    ids = sorted(r.run_id for r in profiles.select("run_id").distinct().collect())
+    expected = {r.run_id: r["count"] for r in profiles.groupBy("run_id").count().collect()}
+    for day, run in enumerate(ids[:2], start=1):
+        got = _counts(R.daily_run(spark, tiny, f"2024010{day}T100000", work, runs=[run]))
+        assert got["user"][0] == expected[run]
+    assert _curated_total(spark, work, "user") == sum(expected[r] for r in ids[:2])
+
+
+@pytest.mark.parametrize("rows", [0, 2])
+def test_empty_and_undated_tables_read_back_with_int_dates(spark, tiny, rows):
+    schema = curated_schema(spark, "account_post")
+    undated = spark.createDataFrame([(None,) * len(schema)] * rows, schema)
+    path = write_snapshot(undated, new_work_dir(spark, "test-undated") + "/t", DATE_KEYS)
+    back = read_partitioned(spark, path, schema)
+    assert back.count() == rows
+    assert {f.name: f.dataType.simpleString() for f in back.schema if f.name in DATE_KEYS} == dict.fromkeys(DATE_KEYS, "int")
