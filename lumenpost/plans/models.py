@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenpost.functions.posts import distinct_tags
 from lumenpost.operators.asof import asof_latest
 from lumenpost.plans.landed import decoded
 from lumenpost.plans.trends import latest_post_rows
+from lumenpost.session import new_work_dir
 
 # Quantile summaries accurate to 1/10000 of the rank.
 ACCURACY = 10000
@@ -114,40 +115,86 @@ def forecast_followers(spark: SparkSession, root: str, cut: str = "2024-06-01",
     )
 
 
-def engagement_anomalies(spark: SparkSession, root: str, threshold: float = 3.5, min_posts: int = 5) -> DataFrame:
-    """Posts whose like growth is far from their owner's usual growth.
+# Candidate time scales, in days, of the curve by which a post's likes settle.
+SETTLING_DAYS = [0.25 * 2 ** k for k in range(10)]
 
-    Growth is log((1 + last likes) / (1 + first likes)) per day between a
-    post's first and last observation.  Each owner's usual growth is the
-    median of its posts' growth, with the median absolute deviation as the
-    spread; a post is flagged when its robust z-score exceeds ``threshold``
-    (bought likes show as ``fast``, stalled or removed likes as ``slow``).
-    Owners need ``min_posts`` posts with growth.
+
+def like_growth(posts: DataFrame) -> DataFrame:
+    """Each post's log gain in likes between its first and last capture, with its ages in days at both.
+
+    Posts captured once, or without an upload time, have no growth to judge
+    and are left out.
     """
-    posts = decoded(spark, root, "account_post").where(
-        F.col("audit_ts").isNotNull() & F.col("like_count").isNotNull() & (F.col("like_count") >= 0))
-    per_post = posts.groupBy("post_unique_code").agg(
+    seen = posts.where(F.col("audit_ts").isNotNull() & (F.col("like_count") >= 0) & F.col("upload_ts").isNotNull())
+    ends = seen.groupBy("post_unique_code").agg(
         F.min(F.struct("audit_ts", "like_count")).alias("first"),
         F.max(F.struct("audit_ts", "like_count", "user_id")).alias("last"),
+        F.min("upload_ts").alias("uploaded"),
+    ).where(F.col("last.audit_ts") > F.col("first.audit_ts"))
+
+    def age(capture: str) -> Column:
+        # An hour at least: clocks differ, and the curve starts from zero likes.
+        days = (F.unix_micros(capture) / F.lit(1e6) - F.col("uploaded")) / F.lit(86400.0)
+        return F.greatest(days, F.lit(1 / 24))
+
+    return ends.select(
+        "post_unique_code", F.col("last.user_id").alias("user_id"), F.col("first.like_count").alias("likes"),
+        (F.log1p("last.like_count") - F.log1p("first.like_count")).alias("growth"),
+        age("first.audit_ts").alias("from_age"), age("last.audit_ts").alias("to_age"))
+
+
+def expected_growth(settling_days: float) -> Column:
+    """Log gain between two ages when likes approach their final count exponentially."""
+    def reached(age: str) -> Column:
+        return F.log(-F.expm1(-F.col(age) / F.lit(settling_days)))
+    return reached("to_age") - reached("from_age")
+
+
+def unusual_like_growth(growth: DataFrame, threshold: float = 3.5, prior_posts: int = 5) -> DataFrame:
+    """Rows of :func:`like_growth` far from what the post's age and owner explain.
+
+    Likes grow quickly after upload and then settle, so growth is first
+    compared with one settling curve for all posts, whose time scale is the
+    candidate with the least mean absolute error.  What is left is compared
+    with its owner's median and spread.  Both are drawn towards those of all
+    posts of that age as if the owner had ``prior_posts`` such posts more, so
+    owners with few posts and owners with perfectly steady ones are judged
+    too.  The spread is never below the chance variation of the expected
+    count.  Bought likes show as ``fast``, removed likes as ``slow``.
+    """
+    errors = growth.agg(*[F.avg(F.abs(F.col("growth") - expected_growth(d))).alias(str(i))
+                          for i, d in enumerate(SETTLING_DAYS)]).first()
+    best = min(range(len(SETTLING_DAYS)), key=lambda i: (errors[i] is None, errors[i] or 0.0))
+    left = growth.withColumns({
+        "expected": expected_growth(SETTLING_DAYS[best]),
+        "age_band": F.floor(F.log2(F.col("from_age"))),
+    }).withColumn("excess", F.col("growth") - F.col("expected"))
+    bands = left.groupBy("age_band").agg(F.percentile_approx(F.abs("excess"), 0.5, ACCURACY).alias("band_spread"))
+    owners = left.groupBy(F.col("user_id").alias("owner")).agg(
+        F.percentile_approx("excess", 0.5, ACCURACY).alias("owner_median"), F.count(F.lit(1)).alias("owner_posts"))
+    weight = F.col("owner_posts") / (F.col("owner_posts") + F.lit(prior_posts))
+    centred = (
+        left.join(owners, F.col("user_id").eqNullSafe(F.col("owner"))).drop("owner")
+        .withColumn("usual", weight * F.col("owner_median"))
+        .withColumn("distance", F.col("excess") - F.col("usual"))
     )
-    days = (F.unix_micros("last.audit_ts") - F.unix_micros("first.audit_ts")) / F.lit(86400e6)
-    growth = (
-        per_post.where(days > 0)
-        .select("post_unique_code", F.col("last.user_id").alias("user_id"),
-                (F.log1p("last.like_count") - F.log1p("first.like_count")).alias("_gain"), days.alias("days"))
-        .withColumn("growth_per_day", F.col("_gain") / F.col("days"))
-    )
-    usual = growth.groupBy("user_id").agg(
-        F.percentile_approx("growth_per_day", 0.5, ACCURACY).alias("owner_median"),
-        F.count(F.lit(1)).alias("owner_posts"))
-    spread = growth.join(usual, "user_id").groupBy("user_id").agg(
-        F.percentile_approx(F.abs(F.col("growth_per_day") - F.col("owner_median")), 0.5, ACCURACY).alias("mad"))
-    scored = growth.join(usual, "user_id").join(spread, "user_id").where(F.col("owner_posts") >= min_posts)
-    z = (F.col("growth_per_day") - F.col("owner_median")) / (F.lit(1.4826) * F.col("mad"))
+    spreads = centred.groupBy(F.col("user_id").alias("owner")).agg(
+        F.percentile_approx(F.abs("distance"), 0.5, ACCURACY).alias("owner_spread"))
+    chance = F.lit(1.0) / F.sqrt((F.lit(1.0) + F.col("likes")) * F.exp("expected"))
+    spread = F.lit(1.4826) * (weight * F.col("owner_spread") + (F.lit(1.0) - weight) * F.col("band_spread"))
     return (
-        scored.where(F.col("mad") > 0)
-        .withColumn("robust_z", z)
+        centred.join(spreads, F.col("user_id").eqNullSafe(F.col("owner")))
+        .join(bands, "age_band")
+        .withColumn("robust_z", F.col("distance") / F.greatest(spread, chance))
         .where(F.abs("robust_z") > threshold)
-        .select("post_unique_code", "user_id", "growth_per_day", "owner_median", "robust_z",
-                F.when(F.col("robust_z") > 0, F.lit("fast")).otherwise(F.lit("slow")).alias("direction"))
+        .select("post_unique_code", "user_id", "growth", (F.col("expected") + F.col("usual")).alias("usual_growth"),
+                "robust_z", F.when(F.col("robust_z") > 0, F.lit("fast")).otherwise(F.lit("slow")).alias("direction"))
     )
+
+
+def engagement_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose likes grew far faster or slower than their age and owner explain."""
+    path = new_work_dir(spark, "like-growth")
+    # One narrow row per post, written once because several aggregates read it.
+    like_growth(decoded(spark, root, "account_post")).write.parquet(f"{path}/growth")
+    return unusual_like_growth(spark.read.parquet(f"{path}/growth"))

@@ -62,8 +62,46 @@ def test_forecast_beats_last_value(spark, small):
     assert statistics.median(ours) <= statistics.median(base)
 
 
-def test_engagement_anomalies_are_outliers(spark, small):
-    rows = M.engagement_anomalies(spark, small).collect()
-    for r in rows:
-        assert abs(r.robust_z) > 3.5
-        assert (r.direction == "fast") == (r.growth_per_day > r.owner_median)
+def test_bought_and_removed_likes_are_found(spark):
+    """Made-up posts that settle within days; some then gain or lose likes at once."""
+    import datetime as dt
+    import math
+    import random
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows, planted, young = [], {}, set()
+    for owner in range(40):
+        steady = owner % 4 == 0
+        for n in range(2 if owner % 10 == 1 else 12):
+            code = f"p{owner}-{n}"
+            final = 200 + 40 * owner
+            first_age = rng.choice([0.5, 1, 2, 20, 40, 80])
+            counts = []
+            for age in (first_age, first_age + 7):
+                noise = 1.0 if steady else rng.gauss(1, 0.03)
+                counts.append(round(final * (1 - math.exp(-age / 2)) * noise))
+            if n == 1 and owner % 3 != 2:
+                planted[code] = "fast" if owner % 3 == 0 else "slow"
+                counts[1] = round(counts[1] * (3 if owner % 3 == 0 else 0.3))
+            elif first_age <= 2:
+                young.add(code)
+            for age, likes in zip((first_age, first_age + 7), counts):
+                rows.append((code, owner, start + dt.timedelta(days=age), likes, int(start.timestamp())))
+    rows += [("no-upload", 1, start, 5, None), ("once", 1, start, 5, 0), ("no-likes", None, start, None, 0)]
+    posts = spark.createDataFrame(
+        rows, "post_unique_code string, user_id bigint, audit_ts timestamp, like_count bigint, upload_ts bigint")
+    found = {r.post_unique_code: r.direction for r in M.unusual_like_growth(M.like_growth(posts)).collect()}
+    right = {c for c, direction in planted.items() if found.get(c) == direction}
+    assert len(right) >= 0.9 * len(planted)
+    assert {c for c in planted if c.startswith(("p0-", "p4-", "p12-"))} <= right
+    assert len(set(found) - set(planted)) <= 0.02 * len(rows) / 2
+    assert len(young & set(found)) <= 0.03 * len(young)
+
+
+def test_young_posts_are_not_flagged_for_their_age(spark, small):
+    flagged = {r.post_unique_code for r in M.engagement_anomalies(spark, small).collect()}
+    growth = M.like_growth(M.decoded(spark, small, "account_post")).collect()
+    young = [r.post_unique_code in flagged for r in growth if r.from_age <= 3]
+    old = [r.post_unique_code in flagged for r in growth if r.from_age > 3]
+    assert young and old
+    assert sum(young) / len(young) <= sum(old) / len(old) + 0.03
