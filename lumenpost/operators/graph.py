@@ -71,48 +71,51 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst", max_r
     return labels.groupBy("vertex").agg(F.min("component").alias("component"))
 
 
+def rank_step(scores: DataFrame, weighted: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+    """One iteration: every vertex receives ``1 - damping`` and its in-edges' shares of their sources' scores.
+
+    ``scores`` is read once, so a chain of steps grows the plan by two joins each.
+    """
+    received = (
+        weighted.join(scores.withColumnRenamed("vertex", "src"), "src")
+        .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("score") * F.col("w")).alias("received"))
+    )
+    score = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
+    return vertices.join(received, "vertex", "left").select("vertex", score.alias("score"))
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tolerance: float = 1e-7, check_every: int = 5, max_iterations: int = 500) -> DataFrame:
+             tolerance: float = 1e-5, check_every: int = 5, max_iterations: int = 500) -> DataFrame:
     """Stationary PageRank of the directed graph ``edges`` (repeats and self-loops dropped).
 
     Vertices are the endpoints of the edges (N of them).  Each vertex splits
     its score evenly over its distinct out-edges; vertices without out-edges
     spread theirs evenly over all N; every vertex also receives
-    ``(1 - damping) / N``.  Scores sum to 1.  Iterates until the largest
-    change of a score, relative to the score, is below ``tolerance``.
-    Returns ``(vertex, score)``.
+    ``(1 - damping) / N``.  Scores sum to 1.  What is spread evenly only
+    scales all scores alike, so the iterations leave it out and the scores
+    are divided by their total at the end.
+
+    Iterates until the largest change of a score over ``check_every``
+    iterations, relative to the score, is below ``tolerance``, which at the
+    default damping also bounds the distance to the fixed point; raises
+    ``RuntimeError`` if that takes more than ``max_iterations``.  Returns
+    ``(vertex, score)``.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst")).distinct()
-    vertices = e.select(F.col("src").alias("vertex")).unionByName(e.select(F.col("dst").alias("vertex"))).distinct()
     out_degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = e.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    vertices = vertices.join(out_degree.select(F.col("src").alias("vertex"), F.lit(True).alias("_has_out")),
-                             "vertex", "left").checkpoint()
-    n = vertices.count()
-    base = (1.0 - damping) / n
-    scores = vertices.select("vertex", "_has_out", F.lit(1.0 / n).alias("score"))
-    for i in range(1, max_iterations + 1):
-        dangling = scores.where(F.col("_has_out").isNull()).select(F.coalesce(F.sum("score"), F.lit(0.0)))
-        contributions = (
-            weighted.join(scores.select(F.col("vertex").alias("src"), "score"), "src")
-            .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c"))
-        )
-        new = (
-            scores.select("vertex", "_has_out", F.col("score").alias("_old"))
-            .join(contributions.withColumnRenamed("dst", "vertex"), "vertex", "left")
-            .select("vertex", "_has_out", "_old",
-                    (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling.scalar() / F.lit(n)))
-                    .alias("score"))
-        )
-        if i % check_every == 0:
-            # Lineage is cut every few iterations, where convergence is also checked.
-            new = new.checkpoint()
-            worst = new.select(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
-            scores = new.drop("_old")
-            if worst is not None and worst < tolerance:
-                break
-        else:
-            scores = new.drop("_old")
-    return scores.select("vertex", "score")
+    vertices = weighted.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct().checkpoint()
+    scores = vertices.withColumn("score", F.lit(1.0))
+    for _ in range(0, max_iterations, check_every):
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(check_every):
+            scores = rank_step(scores, weighted, vertices, damping)
+        # Lineage is cut where convergence is checked.
+        scores = scores.checkpoint()
+        change = F.abs(F.col("score") - F.col("before")) / F.col("score")
+        checked = scores.join(before, "vertex").agg(F.max(change).alias("worst"), F.sum("score").alias("total")).first()
+        if checked.worst is None or checked.worst < tolerance:
+            return scores.select("vertex", (F.col("score") / F.lit(checked.total)).alias("score"))
+    raise RuntimeError("PageRank did not converge")

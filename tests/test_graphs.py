@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import brute
+import pytest
 from table_checks import assert_same_rows
-from lumenpost.operators.graph import connected_components
+from lumenpost.operators.graph import connected_components, pagerank, rank_step
 from lumenpost.plans import graphs as G
 
 
@@ -36,6 +37,23 @@ def test_tagged_user_rank_close_to_fixed_point(spark, small):
         assert abs(got[v] - s) <= 1e-3 * s
 
 
+def test_rank_iterations_add_two_joins_each(spark):
+    weighted = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, w double")
+    vertices = spark.createDataFrame([("a",), ("b",)], "vertex string")
+    scores = vertices.selectExpr("vertex", "1.0D AS score")
+    for _ in range(5):
+        scores = rank_step(scores, weighted, vertices, 0.85)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 10
+
+
+def test_rank_of_empty_and_unconverged_graphs(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d"), ("a", "a")], "src string, dst string")
+    assert pagerank(edges.limit(0)).count() == 0
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iterations=5)
+
+
 def test_hashtag_topics_are_components_of_strong_links(spark, small):
     from collections import defaultdict
     topics = G.hashtag_clusters(spark, small, min_posts=3, min_association=0.5).collect()
