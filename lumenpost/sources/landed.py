@@ -91,7 +91,3 @@ def decode_landed(landed: DataFrame, table: str, keep_file: bool = True) -> Data
     if keep_file and "landed_file" in landed.columns:
         cols.append(F.col("landed_file"))
     return landed.select(*cols)
-
-
-def decode_landed_table(spark: SparkSession, root: str, table: str, keep_file: bool = True) -> DataFrame:
-    return decode_landed(read_landed(spark, root, table), table, keep_file=keep_file)

@@ -93,14 +93,7 @@ def object_store_settings(endpoint: str | None = None,
     return conf
 
 
-def file_count(df_or_path, spark=None) -> int:
-    """Number of data files behind a written table (public ``inputFiles`` API)."""
-    if isinstance(df_or_path, str):
-        return len(spark.read.text(df_or_path).inputFiles())
-    return len(df_or_path.inputFiles())
-
-
 __all__ = [
-    "DATE_KEYS", "append_table", "file_count", "object_store_settings", "read_partitioned",
+    "DATE_KEYS", "append_table", "object_store_settings", "read_partitioned",
     "write_csv", "write_jdbc", "write_snapshot",
 ]
