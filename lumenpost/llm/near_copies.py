@@ -27,10 +27,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenpost.llm.texts import buckets, read_documents
+from lumenpost.llm.texts import buckets, or_empty, read_documents
 from lumenpost.operators.graph import connected_components
 from lumenpost.session import shared_dir
 
@@ -59,8 +59,8 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *more: Column) -> DataFrame:
+    """``doc_id``, ``bits``, the fingerprint as a signed 64-bit integer, and ``more`` columns."""
 
     @F.pandas_udf("long")
     def bits(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
             yield pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return docs.select("doc_id", bits("text").alias("bits"), *more)
 
 
 def _segment_counts(bits: np.ndarray) -> np.ndarray:
@@ -144,6 +144,16 @@ def near_links(points: DataFrame, max_bits: int = 4) -> DataFrame:
     )
 
 
+def _groups(marked: DataFrame, member: Column, max_bits: int) -> DataFrame:
+    """The distinct ``bits`` of ``marked``, the ``component`` each is in, and its least ``member`` as ``first``."""
+    points = marked.groupBy("bits").agg(F.min(member).alias("first")).checkpoint()
+    parts = connected_components(near_links(points, max_bits), "a", "b")
+    return (
+        points.join(parts, points["bits"] == parts["vertex"], "left")
+        .select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    )
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Each document's fingerprint and the least ``doc_id`` that links lead to.
 
@@ -151,26 +161,30 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
     """
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
-    points = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    parts = connected_components(near_links(points, max_bits), "a", "b")
-    labelled = (
-        points.join(parts, points["bits"] == parts["vertex"], "left")
-        .select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
-    )
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labelled = _groups(marked, F.col("doc_id"), max_bits)
+    least = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = labelled.join(least, "component").select("bits", "component_id")
     return marked.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near copies: of each group, the one with the least ``doc_id`` stays."""
-    first = (
-        near_copies(docs, shingle_words, max_bits)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.col("doc_id").alias("_keep_id"))
+    """The documents without near copies: one row of each group stays.
+
+    It is the one with the least ``doc_id``, nulls last, then the least hash of
+    its text, so different texts with the same or no ``doc_id`` are not mixed up.
+    """
+    shared_dir(docs.sparkSession)
+    sha = F.sha2(or_empty(), 256)
+    marked = fingerprints(docs, shingle_words, sha.alias("sha"))
+    member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "sha")
+    first = _groups(marked, member, max_bits).groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_keep_id"), F.col("first.sha").alias("_keep_sha"))
+    return (
+        docs.withColumn("_sha", sha)
+        .join(first, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_sha") == F.col("_keep_sha")), "left_semi")
+        .dropDuplicates(["doc_id", "_sha"]).drop("_sha")
     )
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_keep_id")), "left_semi").dropDuplicates(["doc_id"])
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

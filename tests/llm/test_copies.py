@@ -70,6 +70,15 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_the_same_or_no_id_all_stay(spark):
+    texts = [f"text {i} of {i * i} about {i ** 3} things" for i in range(8)]
+    rows = [(None if i < 4 else 7, t, "", "", "") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[7], (9, texts[1], "", "", "")], COLUMNS)
+    left = drop_near_copies(docs).collect()
+    assert sorted(r.text for r in left) == texts
+    assert {r.doc_id for r in left if r.text == texts[1]} == {9}
+
+
 def test_grids_lose_no_link_between_random_fingerprints(spark):
     import numpy as np
 
