@@ -34,7 +34,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-MARK = re.compile(r"[0-9@]")
+MARK = re.compile(r"[0-9]+|@")
+AFTER_AT = re.compile(r"\s?[\w.-]*")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
 WINDOW, STRIDE, MARGIN = 64, 32, 24
@@ -84,18 +85,32 @@ def loosely(kind: str, value: str, rng: random.Random) -> str:
     return value
 
 
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """What the tagger has to read: digits and whole addresses around at signs, each with a margin, by start."""
+    out, end = [], 0
+    for m in MARK.finditer(text):
+        start, stop = m.span()
+        if m[0] == "@":
+            if start > end and text[start - 1].isspace():
+                start -= 1
+            while start > end and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+                start -= 1
+            stop = end = AFTER_AT.match(text, stop).end()
+        out.append((start - MARGIN, min(stop + MARGIN, len(text))))
+    return sorted(out)
+
+
 def _windows(text: str) -> list[tuple[int, np.ndarray]]:
-    """Start and character classes of overlapping windows around every digit and at sign."""
+    """Start and character classes of overlapping windows that cover all stretches to read."""
     out, covered = [], 0
-    for m in MARK.finditer(text):
-        if m.start() + MARGIN <= covered:
-            continue
-        start = m.start() - MARGIN if m.start() - MARGIN > covered else max(0, covered - STRIDE)
-        row = np.full(WINDOW, PADDING)
-        classes = char_classes(text[start:start + WINDOW])
-        row[:len(classes)] = classes
-        out.append((start, row))
-        covered = start + WINDOW
+    for first, last in _stretches(text):
+        while covered < last:
+            start = first if first > covered else max(0, covered - STRIDE)
+            row = np.full(WINDOW, PADDING)
+            classes = char_classes(text[start:start + WINDOW])
+            row[:len(classes)] = classes
+            out.append((start, row))
+            covered = start + WINDOW
     return out
 
 

@@ -74,6 +74,16 @@ def test_tagger_adds_loosely_written_data_and_leaves_the_rest(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_tagger_reads_whole_addresses_around_at_signs():
+    """Addresses made up for the test, behind a digit whose window ends inside them."""
+    for address in ("jane @ example.com", "a.very.long.name.of.somebody.somewhere @ mail.example.org", "j@ " + "sub." * 30 + "org"):
+        for gap in range(80):
+            text = f"{'word ' * 6}7{' ' * gap}{address} said so"
+            read = {start + k for start, row in personal_data._windows(text) for k in range(len(row))}
+            assert set(range(text.index(address), text.index(address) + len(address) + 8)) <= read
+    assert len(personal_data._windows("1" * 50_000 + "a" * 50_000 + "@" * 50_000)) < 5000
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     docs, labels = labelled(6, 120)
     docs += [(200 + i, *docs[3][1:]) for i in range(5)]
