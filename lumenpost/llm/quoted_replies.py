@@ -1,71 +1,161 @@
 """Conversations from messages that quote what they answer, as mail and forum posts do.
 
 Lines that start with ``>`` are quotes, and each further ``>`` is a quote within
-the quote.  The passage that a message quotes is normalised, hashed and joined
-to the message that first said it in the same channel.  What that message
-quoted itself tells apart messages that say the same.  The links give trees;
-every message gets its conversation, its depth below the first message and its
-text without quotes.  Reading by ``depth, message_id`` puts answers after what
-they answer.
-
-Defined cases: a quote whose original isn't there stays in the text, and the
-message starts a conversation; a null text is empty and answers nothing; rows
-that repeat a ``message_id`` count once; a null channel is one channel.
+the quote.  A message may quote several passages.  Each is looked up among the
+earlier messages of the channel: as a whole, together with as many of the older
+quotes around it as agree, or else by its paragraphs and lines.  Where several
+messages said the same, the latest before the reply counts.  The message that
+said most of what is quoted is the parent.  The links give trees; every message
+gets its conversation, its depth below the first message and its text without
+quotes.  Reading by ``depth, message_id`` puts answers after what they answer.
+
+Defined cases: a quote whose original isn't there stays in the text, and a
+message with only such quotes starts a conversation; empty lines link nothing; a
+null text is empty and answers nothing; rows that repeat a ``message_id`` count
+once; a null channel is one channel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from lumenpost.operators.asof import asof_latest
 from lumenpost.session import shared_dir
 
-MARKS = r"^((?:\s?>)*)"
+MARKS = re.compile(r"(?:\s?>)*", re.ASCII)
+KEYS = pa.schema([("key", pa.binary()), ("message_id", pa.int64()), ("quote", pa.int32()), ("rank", pa.int32()),
+                  ("length", pa.int64())])
+
+
+class Line(NamedTuple):
+    """A line without its marks: its level of quoting, and the number of its quote, 0 for own lines."""
 
+    level: int
+    quote: int
+    text: str
 
-def _at_level(level: int) -> Column:
-    """The lines at one level of quoting, without their marks."""
-    lines = F.filter("lines", lambda line: F.regexp_count(F.regexp_extract(line, MARKS, 1), F.lit(">")) == level)
-    return F.transform(lines, lambda line: F.regexp_replace(line, MARKS + r" ?", ""))
 
+def _lines(text: str) -> list[Line]:
+    out, quote, inside = [], 0, False
+    for line in text.split("\n"):
+        marks = MARKS.match(line)[0]
+        quote += bool(marks) and not inside
+        inside = bool(marks)
+        out.append(Line(marks.count(">"), quote if inside else 0, line[len(marks):]))
+    return out
 
-def _plain(lines: Column) -> Column:
+
+def _plain(lines: list[Line]) -> str:
     """Text for comparing: lower case, single spaces."""
-    return F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
+    return " ".join(" ".join(line.text for line in lines).lower().split())
+
+
+def _in_context(lines: list[Line], level: int) -> tuple[list[str], int]:
+    """What is said at a level, alone and with one more level of older quotes each time; and its length."""
+    levels: dict[int, list[Line]] = {}
+    for line in lines:
+        levels.setdefault(line.level, []).append(line)
+    said = _plain(levels.get(level, []))
+    older = [_plain(levels[k]) for k in sorted(levels) if k > level]
+    return ([said, *filter(None, older)] if said else []), len(said)
 
 
-def _key(kind: str, *parts: Column) -> Column:
-    """A hash of a passage of some kind within its channel."""
-    return F.md5(F.to_json(F.array(F.lit(kind), F.coalesce(F.col("channel").cast("string"), F.lit("")), *parts)))
+def _parts(lines: list[Line], level: int) -> Counter[str]:
+    """The paragraphs and lines at a level, with the lengths that they count for."""
+    out: Counter[str] = Counter()
+    for (at, filled), run in groupby(lines, lambda line: (line.level, bool(line.text.strip()))):
+        if at == level and filled:
+            paragraph = list(run)
+            for part in (_plain(paragraph), *[_plain([line]) for line in paragraph]):
+                out[part] += len(part)
+    return out
+
+
+def passage_keys(channel: str, text: str) -> Iterator[tuple[bytes, int, int, int]]:
+    """Hashes of what a message says (quote 0) and of what it quotes: ``key, quote, rank, length``.
+
+    Of the matches of one quote, those of the highest rank count.
+    """
+    start = hashlib.md5(f"{len(channel)} {channel}".encode("utf-8", "replace"))
+
+    def hashes(kind: bytes, parts: list[str]) -> Iterator[bytes]:
+        state = start.copy()
+        state.update(kind)
+        for part in parts:
+            state.update(part.encode("utf-8", "replace") + b"\n")
+            yield state.digest()
+
+    lines = _lines(text)
+    for key in hashes(b"whole", _in_context(lines, 0)[0]):
+        yield key, 0, 0, 0
+    for part in _parts(lines, 0):
+        yield next(hashes(b"part", [part])), 0, 0, 0
+    quotes = [list(run) for number, run in groupby(lines, lambda line: line.quote) if number]
+    together = list(hashes(b"whole", _in_context(lines, 1)[0])) if len(quotes) > 1 else []
+    for number, quote in enumerate(quotes, 1):
+        passage, length = _in_context(quote, 1)
+        if not length:
+            continue
+        # Twice the length, as parts count in their paragraph and in their lines.
+        for depth, key in enumerate(hashes(b"whole", passage), 1):
+            yield key, number, 2 * depth, 2 * length
+        for depth, key in enumerate(together, 1):
+            yield key, number, 2 * depth + 1, 2 * length
+        for part, counts in _parts(quote, 1).items():
+            yield next(hashes(b"part", [part])), number, 0, counts
+
+
+def _all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            rows = batch.slice(at, 1000).to_pylist()
+            found = [(key, row["message_id"], *rest) for row in rows
+                     for key, *rest in passage_keys(row["channel"], row["text"])]
+            columns = zip(*found, strict=True) if found else [()] * len(KEYS)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, KEYS, strict=True)],
+                                             schema=KEYS)
+
+
+@F.pandas_udf(StringType())
+def _without_quotes(texts: pd.Series, quotes: pd.Series) -> pd.Series:
+    """Each text without the lines of the quotes with these numbers."""
+    return pd.Series([
+        text if found is None else "\n".join(
+            raw for raw, line in zip(text.split("\n"), _lines(text), strict=True) if line.quote not in set(found))
+        for text, found in zip(texts, quotes, strict=True)], dtype=object)
 
 
 def parents(messages: DataFrame) -> DataFrame:
     """Each message's own text and ``parent_id``, the earlier message that it quotes, or null."""
-    parsed = (
-        messages.select("channel", "message_id", "role", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-        .select("*", *[_at_level(i).alias(f"level{i}") for i in range(3)])
-        .select("*", *[_plain(F.col(f"level{i}")).alias(f"plain{i}") for i in range(3)])
-    )
-    said = parsed.where("plain0 != ''")
-    lines = said.select("channel", "message_id", F.explode(F.array_distinct("level0")).alias("line"))
-    # The first message that said a passage stands for it, so a passage said often is one row.
-    originals = (
-        said.select("message_id", F.explode(F.array(
-            _key("context", F.col("plain0"), F.col("plain1")), _key("whole", F.col("plain0")))).alias("key"))
-        .unionByName(lines.select("message_id", _key("line", _plain(F.array("line"))).alias("key")))
-        .groupBy("key").agg(F.min("message_id").alias("said_by"))
-    )
-    wanted = F.array(*[F.struct(F.lit(i).alias("choice"), key.alias("key")) for i, key in enumerate((
-        _key("context", F.col("plain1"), F.col("plain2")), _key("whole", F.col("plain1")),
-        _key("line", _plain(F.array(F.get("level1", 0))))))])
-    found = (
-        parsed.where("plain1 != ''").select("message_id", F.explode(wanted).alias("want"))
-        .select("message_id", "want.choice", "want.key").join(originals, "key").where("said_by < message_id")
-        .groupBy("message_id").agg(F.min_by("said_by", "choice").alias("parent_id"))
+    texts = messages.select(F.coalesce(F.col("channel").cast("string"), F.lit("")).alias("channel"),
+                            F.col("message_id").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text"))
+    keys = texts.select("channel", "message_id", "text").mapInArrow(
+        _all_keys, "key binary, message_id long, quote int, rank int, length long").checkpoint()
+    said = keys.where("quote = 0").select("key", F.col("message_id").alias("said_by"))
+    wanted = keys.where("quote > 0").withColumn("before", F.col("message_id") - 1)
+    matches = asof_latest(wanted, said.withColumn("said_at", F.col("said_by")), "key", "before", "said_at", ["said_by"],
+                          bucket=lambda message_id: F.shiftright(message_id, 16)).where("said_by IS NOT NULL")
+    best = (
+        matches.groupBy("message_id", "quote", "rank", "said_by").agg(F.sum("length").alias("length"))
+        .withColumn("best", F.max("rank").over(Window.partitionBy("message_id", "quote"))).where("rank = best")
+        .groupBy("message_id", "said_by").agg(F.sum("length").alias("length"), F.collect_set("quote").alias("quotes"))
     )
-    own = F.when(F.col("parent_id").isNull(), F.array_join("lines", "\n")).otherwise(F.array_join("level0", "\n"))
-    return parsed.join(found, "message_id", "left").select(
-        "message_id", "parent_id", "role", F.trim(own).alias("text"))
+    found = best.groupBy("message_id").agg(
+        F.max(F.struct("length", "said_by"))["said_by"].alias("parent_id"),
+        F.array_distinct(F.flatten(F.collect_list("quotes"))).alias("quotes"))
+    return texts.join(found, "message_id", "left").select(
+        "message_id", "parent_id", "role", F.trim(_without_quotes("text", "quotes")).alias("text"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -15,21 +15,23 @@ time buckets:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def asof_latest(events: DataFrame, observations: DataFrame, key: str, event_time: str,
-                obs_time: str, values: Sequence[str], bucket: str = "month") -> DataFrame:
+                obs_time: str, values: Sequence[str],
+                bucket: str | Callable[[Column], Column] = "month") -> DataFrame:
     """Add ``values`` of the latest observation with ``obs_time <= event_time`` (same key).
 
-    ``event_time`` and ``obs_time`` are timestamps; ``bucket`` is a
-    ``date_trunc`` unit.  Events without any earlier observation get nulls.
+    ``event_time`` and ``obs_time`` are timestamps and ``bucket`` a
+    ``date_trunc`` unit, or they are of any ordered type and ``bucket`` is a
+    function that never falls as they grow.  Events without any earlier observation get nulls.
     """
     def b(c: str) -> Column:
-        return F.date_trunc(bucket, F.col(c))
+        return bucket(F.col(c)) if callable(bucket) else F.date_trunc(bucket, F.col(c))
 
     obs_struct = F.struct(F.col(obs_time).alias("_at"), *[F.col(v) for v in values])
     obs = observations.select(

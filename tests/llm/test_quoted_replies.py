@@ -25,3 +25,16 @@ def test_a_long_conversation_keeps_its_order(spark):
     rows = [("a", i, "user", (f"> message {i - 1}\n" if i else "") + f"message {i}") for i in range(300)]
     found = conversations(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r.conversation_id, r.depth, r.message_id) for r in found} == {(0, i, i) for i in range(300)}
+
+
+def test_any_passage_or_line_of_a_quote_links_it(spark):
+    """Made-up replies whose quotes aren't one whole message."""
+    rows = [
+        ("a", 1, "u", "First\n\nthe long question about trains"), ("a", 2, "u", "Other\n\nshort one"),
+        ("a", 3, "b", "> somebody wrote:\n> the long question about trains\nnine"),
+        ("a", 4, "b", "> short one\nyes\n> the long question about trains\nten"),
+        ("a", 5, "b", "> \n> never said here\nwhat"), ("a", 6, "b", "> never said here\nhm\n> short one\nno"),
+    ]
+    found = {r.message_id: (r.parent_id, r.text) for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: (None, rows[0][3]), 2: (None, rows[1][3]), 3: (1, "nine"), 4: (1, "yes\nten"),
+                     5: (None, rows[4][3]), 6: (2, "> never said here\nhm\nno")}
