@@ -38,3 +38,14 @@ def test_any_passage_or_line_of_a_quote_links_it(spark):
     found = {r.message_id: (r.parent_id, r.text) for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {1: (None, rows[0][3]), 2: (None, rows[1][3]), 3: (1, "nine"), 4: (1, "yes\nten"),
                      5: (None, rows[4][3]), 6: (2, "> never said here\nhm\nno")}
+
+
+def test_repeated_exchanges_link_to_the_latest_that_fits(spark):
+    """A made-up greeting said over and over; deeper quotes tell the branches apart."""
+    rows = [("a", i, "u", (f"> {said[i - 1]}\n" if i else "") + said[i])
+            for said in [["hi", "hello", "hi", "hello", "next"]] for i in range(5)]
+    rows += [("b", 10, "u", "one"), ("b", 11, "u", "two"), ("b", 12, "u", "> one\nwhy"), ("b", 13, "u", "> two\nwhy"),
+             ("b", 14, "u", "> > one\n> why\nso"), ("b", 15, "u", "> > two\n> why\nso"),
+             ("b", 16, "u", "> > > one\n> > why\n> so\nend")]
+    found = {r.message_id: r.parent_id for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: None, 1: 0, 2: 1, 3: 2, 4: 3, 10: None, 11: None, 12: 10, 13: 11, 14: 12, 15: 13, 16: 14}
