@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenpost.functions.posts import distinct_tags
@@ -86,33 +86,44 @@ def predict_post_likes(spark: SparkSession, root: str, cut: str = "2024-06-01")
     return scored.select("post_unique_code", F.greatest(F.expm1(log_likes), F.lit(0.0)).alias("predicted_likes"))
 
 
-def forecast_followers(spark: SparkSession, root: str, cut: str = "2024-06-01", recent: int = 10) -> DataFrame:
+def forecast_followers(spark: SparkSession, root: str, cut: str = "2024-06-01",
+                       half_life_days: float = 60.0) -> DataFrame:
     """Forecast each account's followers at its last capture on or after ``cut``.
 
-    The trend is a least-squares line through the account's ``recent`` last
-    captures before ``cut`` (days against followers), continued from the last
-    of them to the target time.  Accounts need at least three such captures.
+    The trend is a least-squares line through all of the account's captures
+    before ``cut`` (days against followers), continued from the last of them to
+    the target time.  A capture's weight halves with every ``half_life_days``
+    of age.  Accounts need at least three such captures.
     """
-    captures = follower_captures(spark, root)
+    return follower_forecasts(follower_captures(spark, root), cut, half_life_days)
+
+
+def follower_forecasts(captures: DataFrame, cut: str, half_life_days: float) -> DataFrame:
+    """The forecasts of :func:`forecast_followers` from rows of :func:`follower_captures`."""
     cut_ts = F.to_timestamp(F.lit(cut))
-    history = captures.where(F.col("audit_ts") < cut_ts)
     target = captures.where(F.col("audit_ts") >= cut_ts).groupBy("user_id").agg(F.max("audit_ts").alias("target_ts"))
-    newest_first = Window.partitionBy("user_id").orderBy(F.desc("audit_ts"))
-    last = history.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= recent)
-    days = (F.unix_micros("audit_ts") / F.lit(86400e6))
-    fit = last.withColumn("t", days).withColumn("y", F.col("followers_count").cast("double")).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.struct("t", "y")).alias("latest"),
-        F.covar_pop("t", "y").alias("cov"), F.var_pop("t").alias("var"),
-    )
-    counts = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("history"))
-    slope = F.when(F.col("var") > 0, F.col("cov") / F.col("var")).otherwise(F.lit(0.0))
-    ahead = F.unix_micros("target_ts") / F.lit(86400e6) - F.col("latest.t")
-    return (
-        fit.join(counts, "user_id").where(F.col("history") >= 3).join(target, "user_id")
-        .select("user_id", "target_ts",
-                F.greatest(F.col("latest.y") + slope * ahead, F.lit(0.0)).alias("forecast"))
+
+    def days(time: str) -> Column:
+        return (F.unix_micros(time) - F.unix_micros(cut_ts)) / F.lit(86400e6)
+
+    t, y, w = F.col("t"), F.col("y"), F.col("w")
+    fit = (
+        captures.where(F.col("audit_ts") < cut_ts)
+        .select("user_id", days("audit_ts").alias("t"), F.col("followers_count").cast("double").alias("y"))
+        .withColumn("w", F.pow(F.lit(2.0), t / F.lit(half_life_days)))
+        .groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("history"), F.max(F.struct("t", "y")).alias("latest"), F.sum("w").alias("weight"),
+            *[F.sum(w * value).alias(name) for name, value in (("wt", t), ("wy", y), ("wtt", t * t), ("wty", t * y))])
+        .where("history >= 3")
     )
+    mean_t, mean_y = F.col("wt") / F.col("weight"), F.col("wy") / F.col("weight")
+    square = F.col("wtt") / F.col("weight")
+    var, cov = square - mean_t * mean_t, F.col("wty") / F.col("weight") - mean_t * mean_y
+    # A spread within rounding error of the sums has no trend.
+    slope = F.when(var > F.lit(1e-9) * square, cov / var).otherwise(F.lit(0.0))
+    ahead = days("target_ts") - F.col("latest.t")
+    return fit.join(target, "user_id").select(
+        "user_id", "target_ts", F.greatest(F.col("latest.y") + slope * ahead, F.lit(0.0)).alias("forecast"))
 
 
 # Candidate time scales, in days, of the curve by which a post's likes settle.

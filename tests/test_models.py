@@ -62,6 +62,21 @@ def test_forecast_beats_last_value(spark, small):
     assert statistics.median(ours) <= statistics.median(base)
 
 
+def test_forecast_uses_all_captures_and_trusts_new_ones_more(spark):
+    """A made-up account that grew by 10 a day, then stood still for its last 12 captures within one day."""
+    import datetime as dt
+    cut = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    points = [(-day, 10_000.0 - 10 * day) for day in range(1, 60)] + [(-1 + k / 24, 9990.0) for k in range(1, 13)]
+    rows = [(1, cut + dt.timedelta(days=t), int(y)) for t, y in [*points, (10, 0)]]
+    captures = spark.createDataFrame(rows, "user_id long, audit_ts timestamp, followers_count long")
+    weights = [2 ** (t / 30) for t, _ in points]
+    mean_t, mean_y = (sum(w * p[i] for w, p in zip(weights, points)) / sum(weights) for i in (0, 1))
+    slope = (sum(w * (t - mean_t) * (y - mean_y) for w, (t, y) in zip(weights, points))
+             / sum(w * (t - mean_t) ** 2 for w, (t, _) in zip(weights, points)))
+    found = M.follower_forecasts(captures, "2024-06-01", 30.0).collect()
+    assert len(found) == 1 and abs(found[0].forecast - (9990 + slope * 10.5)) < 0.01 and slope > 9
+
+
 def test_bought_and_removed_likes_are_found(spark):
     """Made-up posts that settle within days; some then gain or lose likes at once."""
     import datetime as dt
