@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,3 +28,16 @@ def buckets(spark: SparkSession) -> int:
     The session's ``spark.sql.shuffle.partitions`` is the size that the user sets to the data.
     """
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def blocks(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of at most ``most`` bytes or items in ``column``; a longer value comes alone."""
+    start = total = 0
+    for i, value in enumerate(batch[column]):
+        size = len(value.as_py() or ())
+        if total and total + size > most:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if batch.num_rows:
+        yield batch.slice(start)
