@@ -67,6 +67,9 @@ class PieceModel:
                 self.surfaces[i] = bytes([i - self.first_byte])
             elif special[i]:
                 self.surfaces[i] = b"" if self.model.is_control(i) else self.model.decode([i]).encode()
+        self.lengths = np.fromiter(map(len, self.surfaces), np.int64, self.size)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.all_surfaces = np.frombuffer(b"".join(self.surfaces), np.uint8)
         self.control = {i for i in ids if self.model.is_control(i)}
         self.spaced = {i for name, i in own.items() if name.startswith(SPACE)}
 
@@ -110,11 +113,16 @@ class PieceModel:
         if len(self.words) > MOST_WORDS:
             self.words = {"": b""}
         split = [self.split(self.model.normalize(text)) if text else [] for text in texts]
-        new = list(set().union(*split).difference(self.words))
+        known = [list(map(self.words.get, words)) for words in split]
+        new = list({word for words, ids in zip(split, known, strict=True) if None in ids
+                    for word, found in zip(words, ids, strict=True) if found is None})
+        learnt: dict[str, bytes] = {}
         for at in range(0, len(new), 50_000):
             some = new[at:at + 50_000]
-            self.words.update(zip(some, self.merge(some), strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            learnt.update(zip(some, self.merge(some), strict=True))
+        self.words.update(learnt)
+        return [b"".join([learnt[word] if found is None else found for word, found in zip(words, ids, strict=True)]
+                         if None in ids else ids) for words, ids in zip(split, known, strict=True)]
 
     def _rank(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The place in the merge table of the pairs that begin ``at``, ordered by rank; or ``NO_PAIR``."""
@@ -171,11 +179,18 @@ class PieceModel:
         flat = ids.astype("<i4").tobytes()
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the ids stand for, without the space that encoding puts in front."""
-        text = b"".join(map(self.surfaces.__getitem__, ids))
-        first = next((i for i in ids if i not in self.control), None)
-        return text[first in self.spaced:].decode("utf-8", "each byte")
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The text that each array of ids stands for, without the space that encoding puts in front."""
+        flat = np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int64)
+        lengths = self.lengths[flat]
+        ends = np.cumsum(lengths)
+        text = self.all_surfaces[np.arange(int(lengths.sum())) + np.repeat(self.begins[flat] - ends + lengths, lengths)]
+        text, cuts = text.tobytes(), [0, *np.append(0, ends)[np.cumsum(list(map(len, ids)), dtype=np.int64)].tolist()]
+        out = []
+        for some, begin, end in zip(ids, cuts[:-1], cuts[1:], strict=True):
+            first = next((i for i in some if i not in self.control), None)
+            out.append(text[begin + (first in self.spaced):end].decode("utf-8", "each byte"))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -203,7 +218,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "ids", BLOCK_ITEMS):
-                texts = [_model(model_path).decode(ids or []) for ids in block["ids"].to_pylist()]
+                texts = _model(model_path).decode([np.array(ids.values) for ids in block["ids"]])
                 yield pa.RecordBatch.from_arrays([block["doc_id"], block["ids"], pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 

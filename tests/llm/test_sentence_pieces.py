@@ -33,7 +33,7 @@ def test_any_mixture_of_characters_encodes_as_in_the_library(texts):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.one_of(st.integers(3, 258), st.integers(259, 31_999), st.just(0), st.just(259)), max_size=8))
 def test_any_ids_decode_as_in_the_library(ids):
-    assert MODEL.decode(ids) == MODEL.model.decode(ids)
+    assert MODEL.decode([np.array(ids, int), np.array([264])]) == [MODEL.model.decode(ids), "a"]
 
 
 def test_digests_follow_from_ids_and_text(spark, tmp_path):
