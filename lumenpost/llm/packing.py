@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenpost.llm.pieces import SPLIT, PieceEncoder, read_ranks
+from lumenpost.llm.pieces import SPLIT, read_ranks
 from lumenpost.llm.texts import read_documents
 
 SEQUENCE_TOKENS = 1024
@@ -34,15 +34,9 @@ GROUP_DOCUMENTS = 10_000
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks_path: str) -> PieceEncoder:
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=read_ranks(ranks_path),
-                                 special_tokens={})
-
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            yield encoding.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
-
-    return PieceEncoder(encode)
+def _encoding(ranks_path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=read_ranks(ranks_path),
+                             special_tokens={})
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,12 +73,11 @@ def pieces(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) ->
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path)
+        encoding = _encoding(ranks_path)
         for batch in batches:
             at, rows = [], []
             for i, text in enumerate(batch["text"]):
-                encoder.make_room()
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start:4 * (start + capacity)]

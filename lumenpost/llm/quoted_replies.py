@@ -82,49 +82,63 @@ def _parts(lines: list[Line], level: int) -> Counter[str]:
     return out
 
 
-def passage_keys(channel: str, text: str) -> Iterator[tuple[bytes, int, int, int]]:
+def passage_keys(channel: str, text: str, in_parts: bool) -> Iterator[tuple[bytes, int, int, int]]:
     """Hashes of what a message says (quote 0) and of what it quotes: ``key, quote, rank, length``.
 
+    Either whole, with the older quotes around it, or by paragraphs and lines.
     Of the matches of one quote, those of the highest rank count.
     """
     start = hashlib.md5(f"{len(channel)} {channel}".encode("utf-8", "replace"))
+    start.update(b"part" if in_parts else b"whole")
 
-    def hashes(kind: bytes, parts: list[str]) -> Iterator[bytes]:
+    def hashes(parts: list[str]) -> Iterator[bytes]:
         state = start.copy()
-        state.update(kind)
         for part in parts:
             state.update(part.encode("utf-8", "replace") + b"\n")
             yield state.digest()
 
     lines = _lines(text)
-    for key in hashes(b"whole", _in_context(lines, 0)[0]):
-        yield key, 0, 0, 0
-    for part in _parts(lines, 0):
-        yield next(hashes(b"part", [part])), 0, 0, 0
     quotes = [list(run) for number, run in groupby(lines, lambda line: line.quote) if number]
-    together = list(hashes(b"whole", _in_context(lines, 1)[0])) if len(quotes) > 1 else []
+    if in_parts:
+        for number, quote in enumerate([lines, *quotes]):
+            for part, length in _parts(quote, min(number, 1)).items():
+                yield next(hashes([part])), number, 0, length
+        return
+    for key in hashes(_in_context(lines, 0)[0]):
+        yield key, 0, 0, 0
+    together = list(hashes(_in_context(lines, 1)[0])) if len(quotes) > 1 else []
     for number, quote in enumerate(quotes, 1):
         passage, length = _in_context(quote, 1)
         if not length:
             continue
         # Twice the length, as parts count in their paragraph and in their lines.
-        for depth, key in enumerate(hashes(b"whole", passage), 1):
+        for depth, key in enumerate(hashes(passage), 1):
             yield key, number, 2 * depth, 2 * length
         for depth, key in enumerate(together, 1):
             yield key, number, 2 * depth + 1, 2 * length
-        for part, counts in _parts(quote, 1).items():
-            yield next(hashes(b"part", [part])), number, 0, counts
 
 
-def _all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            rows = batch.slice(at, 1000).to_pylist()
-            found = [(key, row["message_id"], *rest) for row in rows
-                     for key, *rest in passage_keys(row["channel"], row["text"])]
-            columns = zip(*found, strict=True) if found else [()] * len(KEYS)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, KEYS, strict=True)],
-                                             schema=KEYS)
+def _keys(texts: DataFrame, in_parts: bool) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                found = [(key, row["message_id"], *rest) for row in batch.slice(at, 1000).to_pylist()
+                         for key, *rest in passage_keys(row["channel"], row["text"], in_parts)]
+                columns = zip(*found, strict=True) if found else [()] * len(KEYS)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, KEYS, strict=True)],
+                                                 schema=KEYS)
+
+    return texts.select("channel", "message_id", "text").mapInArrow(
+        run, "key binary, message_id long, quote int, rank int, length long")
+
+
+def _originals(wanted: DataFrame, said: DataFrame) -> DataFrame:
+    """For each quoted key the latest earlier message that said it, where there is one."""
+    return asof_latest(
+        wanted.withColumn("before", F.col("message_id") - 1),
+        said.select("key", F.col("message_id").alias("said_by"), F.col("message_id").alias("said_at")),
+        "key", "before", "said_at", ["said_by"],
+        bucket=lambda message_id: F.shiftright(message_id, 16)).where("said_by IS NOT NULL")
 
 
 @F.pandas_udf(StringType())
@@ -140,12 +154,15 @@ def parents(messages: DataFrame) -> DataFrame:
     """Each message's own text and ``parent_id``, the earlier message that it quotes, or null."""
     texts = messages.select(F.coalesce(F.col("channel").cast("string"), F.lit("")).alias("channel"),
                             F.col("message_id").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    keys = texts.select("channel", "message_id", "text").mapInArrow(
-        _all_keys, "key binary, message_id long, quote int, rank int, length long").checkpoint()
-    said = keys.where("quote = 0").select("key", F.col("message_id").alias("said_by"))
-    wanted = keys.where("quote > 0").withColumn("before", F.col("message_id") - 1)
-    matches = asof_latest(wanted, said.withColumn("said_at", F.col("said_by")), "key", "before", "said_at", ["said_by"],
-                          bucket=lambda message_id: F.shiftright(message_id, 16)).where("said_by IS NOT NULL")
+    whole = _keys(texts, in_parts=False).checkpoint()
+    wanted = whole.where("quote > 0")
+    matches = _originals(wanted, whole.where("quote = 0")).checkpoint()
+    # Only quotes that are no whole message are looked up by their paragraphs and lines.
+    left = _keys(texts.where(F.col("text").contains(">")), in_parts=True).where("quote > 0").join(
+        matches, ["message_id", "quote"], "left_anti").checkpoint()
+    if not left.isEmpty():
+        said = _keys(texts, in_parts=True).where("quote = 0").join(left.select("key").distinct(), "key", "left_semi")
+        matches = matches.unionByName(_originals(left, said))
     best = (
         matches.groupBy("message_id", "quote", "rank", "said_by").agg(F.sum("length").alias("length"))
         .withColumn("best", F.max("rank").over(Window.partitionBy("message_id", "quote"))).where("rank = best")
