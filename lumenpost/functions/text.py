@@ -29,11 +29,13 @@ AUDIT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]
 AUDIT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 AUDIT_TS_OUT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# One quoted string of a Python literal, single or double quoted, with
-# backslash escapes.  Written as an unrolled loop so long strings do not
-# recurse inside the regex engine.
-_SQ = r"'[^'\\]*(?:\\.[^'\\]*)*'"
-_DQ = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+# One quoted string of a Python literal, single or double quoted, on one line
+# and with complete escapes.  Characters by name (\N{...}) count as damaged, as
+# no list is written with them.  Written as an unrolled loop so long strings do
+# not recurse inside the regex engine.
+ESCAPE = r"\\(?:[^xuUN]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4})"
+_SQ = rf"'[^'\\\r\n]*(?:{ESCAPE}[^'\\\r\n]*)*'"
+_DQ = rf'"[^"\\\r\n]*(?:{ESCAPE}[^"\\\r\n]*)*"'
 LIST_ELEMENT = f"{_SQ}|{_DQ}"
 
 # Escape sequences of a Python string literal, and runs of plain text.
@@ -45,7 +47,7 @@ _ESCAPE_TOKEN = (
 # Single-character escapes of a Python string literal and the character each stands for.
 _SIMPLE_ESCAPES = {
     "\\\\": "\\", "\\'": "'", '\\"': '"', "\\n": "\n", "\\r": "\r", "\\t": "\t",
-    "\\a": "\x07", "\\b": "\x08", "\\f": "\x0c", "\\v": "\x0b",
+    "\\a": "\x07", "\\b": "\x08", "\\f": "\x0c", "\\v": "\x0b", "\\\n": "",
 }
 
 # Characters Python's repr() escapes: categories Cc, Cf, Cs, Co, Zl, Zp and Zs

@@ -10,10 +10,10 @@ Two forms:
 
 * a versioned history (type-2 slowly changing dimension): one row per span of
   consecutive captures with unchanged attributes, with ``valid_from``,
-  ``valid_to`` and ``is_current``.  Merging treats every stored version as a
-  capture at its ``valid_from`` and recomputes the spans of the affected keys,
-  closing a version when a later capture differs and collapsing captures that
-  repeat the current attributes.
+  ``valid_to`` and ``is_current``.  A version keeps the times of its captures in
+  ``captured_at`` (an entity is captured once a run), so a late capture splits it
+  where it belongs: merging captures in any order, or twice, gives the same
+  history as building it from all of them.
 """
 
 from __future__ import annotations
@@ -58,12 +58,13 @@ def versions_from_captures(captures: DataFrame, key: str, attrs: Sequence[str],
         captures.withColumn("_start", changed.cast("int"))
         .withColumn("_span", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy(key, "_span")
-        .agg(*[F.first(a, ignorenulls=False).alias(a) for a in attrs], F.min(at).alias("valid_from"))
+        .agg(F.max(current).alias("_a"), F.min(at).alias("valid_from"),
+             F.sort_array(F.collect_list(at)).alias("captured_at"))
     )
     nxt = Window.partitionBy(key).orderBy("valid_from")
     return spans.select(
-        key, *attrs, "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
+        key, *[F.col("_a").getField(a).alias(a) for a in attrs], "valid_from",
+        F.lead("valid_from").over(nxt).alias("valid_to"), "captured_at",
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -72,16 +73,18 @@ def merge_history(history: DataFrame | None, captures: DataFrame, key: str, attr
     """Merge new captures into a versioned history table.
 
     Only keys with new captures are recomputed; the versions of other keys
-    are carried over unchanged.
+    are carried over unchanged.  Of captures at one time the one with the
+    greatest attributes counts.
     """
-    new = captures.select(key, *attrs, at)
-    if history is None:
-        return versions_from_captures(new, key, attrs, at)
-    touched = new.select(key).distinct()
-    stored = history.select(key, *attrs, F.col("valid_from").alias(at))
-    affected = stored.join(touched, key, "left_semi").unionByName(new)
+    affected = new = captures.select(key, *attrs, at)
+    if history is not None:
+        touched = new.select(key).distinct()
+        stored = history.join(touched, key, "left_semi").select(key, *attrs, F.explode("captured_at").alias(at))
+        affected = stored.unionByName(new)
     one_per_time = affected.groupBy(key, at).agg(F.max(F.struct(*attrs)).alias("_a")).select(
         key, at, *[F.col("_a").getField(a).alias(a) for a in attrs])
     recomputed = versions_from_captures(one_per_time, key, attrs, at)
+    if history is None:
+        return recomputed
     untouched = history.join(touched, key, "left_anti")
     return untouched.unionByName(recomputed.select(*history.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenpost.functions.posts import distinct_tags
+from lumenpost.operators.communities import communities
 from lumenpost.operators.graph import connected_components, pagerank
 from lumenpost.operators.pairs import co_occurring_pairs
 from lumenpost.plans.landed import decoded
@@ -21,7 +22,8 @@ def tag_edges(spark: SparkSession, root: str) -> DataFrame:
     """
     posts = decoded(spark, root, "account_post").where(F.size("tagged_users") > 0)
     owners = latest_usernames(spark, root).where(F.col("username").isNotNull())
-    tagged = posts.select("user_id", F.explode("tagged_users").alias("dst")).where(F.col("dst").isNotNull())
+    tagged = posts.select("user_id", F.explode("tagged_users").alias("dst")).where(
+        F.col("dst").isNotNull()).distinct()
     return (
         tagged.join(owners, "user_id")
         .select(F.col("username").alias("src"), "dst")
@@ -43,35 +45,29 @@ def tagged_user_rank(spark: SparkSession, root: str) -> DataFrame:
     return ranks.select(F.col("vertex").alias("username"), "score")
 
 
-def hashtag_clusters(spark: SparkSession, root: str, min_posts: int = 3, min_association: float = 0.5) -> DataFrame:
-    """Topics: groups of hashtags linked by frequent joint use.
+def hashtag_topics(post_tags: DataFrame, min_posts: int = 3) -> DataFrame:
+    """Group the tags in ``post_unique_code, tag`` into topics: ``tag, topic, tags, posts``.
 
-    Two tags are linked when at least ``min_posts`` posts carry both and the
-    pair's posts are at least ``min_association`` of the rarer tag's posts
-    (so a generic tag that appears everywhere does not glue every topic
-    together).  Topics are the connected components of these links, named by
-    their least tag.  Posts are their latest observations.
+    Tags are linked when at least ``min_posts`` posts carry both, by the share of
+    their posts that they have together, so that a tag used everywhere binds
+    weakly.  Topics are the communities of these links, named by their least tag:
+    a few tags shared by two topics don't join them.
     """
-    latest = latest_post_rows(spark, root, ["hashtag"])
-    post_tags = latest.select("post_unique_code", F.explode(distinct_tags("hashtag")).alias("tag"))
     tag_posts = post_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
-    frequent = tag_posts.where(F.col("posts") >= min_posts)
-    pairs = co_occurring_pairs(post_tags, "post_unique_code", "tag", min_posts).select(
-        F.col("item_a").alias("tag_a"), F.col("item_b").alias("tag_b"), F.col("groups").alias("together"))
-    pa = frequent.select(F.col("tag").alias("tag_a"), F.col("posts").alias("pa"))
-    pb = frequent.select(F.col("tag").alias("tag_b"), F.col("posts").alias("pb"))
-    links = (
-        pairs.join(pa, "tag_a").join(pb, "tag_b")
-        .where(F.col("together") >= F.lit(min_association) * F.least("pa", "pb"))
-        .select("tag_a", "tag_b")
-    )
-    labels = connected_components(links, "tag_a", "tag_b")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("tags"))
-    return (
-        labels.join(sizes, "component")
-        .join(tag_posts.withColumnRenamed("tag", "vertex"), "vertex")
-        .select(F.col("vertex").alias("tag"), F.col("component").alias("topic"), "tags", "posts")
-    )
+    pairs = co_occurring_pairs(post_tags, "post_unique_code", "tag", min_posts)
+    posts_a, posts_b = (tag_posts.select(F.col("tag").alias(f"item_{x}"), F.col("posts").alias(f"posts_{x}")) for x in "ab")
+    links = pairs.join(posts_a, "item_a").join(posts_b, "item_b").select(
+        "item_a", "item_b", (F.col("groups") / F.sqrt(F.col("posts_a") * F.col("posts_b"))).alias("weight"))
+    labels = communities(links, "item_a", "item_b", "weight")
+    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("tags"))
+    return labels.join(sizes, "community").join(tag_posts.withColumnRenamed("tag", "vertex"), "vertex").select(
+        F.col("vertex").alias("tag"), F.col("community").alias("topic"), "tags", "posts")
+
+
+def hashtag_clusters(spark: SparkSession, root: str, min_posts: int = 3) -> DataFrame:
+    """Topics of hashtags by their joint use in posts, each at its latest observation."""
+    latest = latest_post_rows(spark, root, ["hashtag"])
+    return hashtag_topics(latest.select("post_unique_code", F.explode(distinct_tags("hashtag")).alias("tag")), min_posts)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------

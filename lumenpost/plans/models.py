@@ -7,7 +7,7 @@ cluster.  Nothing is collected to the driver except model coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +33,17 @@ def follower_captures(spark: SparkSession, root: str) -> DataFrame:
 def post_features(spark: SparkSession, root: str) -> DataFrame:
     """Latest observation of each post with what was known when it was uploaded."""
     posts = (
-        latest_post_rows(spark, root, ["user_id", "video", "like_count", "upload_ts", "hashtag", "tagged_users"])
+        latest_post_rows(spark, root, ["user_id", "video", "like_count", "upload_ts", "hashtag", "tagged_users",
+                                       "audit_ts"])
         .where(F.col("like_count").isNotNull() & (F.col("like_count") >= 0) & F.col("upload_ts").isNotNull())
         .withColumn("uploaded_at", F.timestamp_seconds("upload_ts"))
+        .withColumn("age_days", F.greatest(F.unix_timestamp("audit_ts") - F.col("upload_ts"), F.lit(0)) / 86_400)
+        .drop("audit_ts")
     )
     with_followers = asof_latest(posts, follower_captures(spark, root), "user_id", "uploaded_at", "audit_ts",
                                  ["followers_count"])
     return with_followers.select(
-        "post_unique_code", "user_id", "uploaded_at", "like_count",
+        "post_unique_code", "user_id", "uploaded_at", "age_days", "like_count",
         F.log1p("like_count").alias("label"),
         F.coalesce(F.log1p("followers_count"), F.lit(0.0)).alias("log_followers"),
         F.col("followers_count").isNull().cast("double").alias("no_followers"),
@@ -52,38 +55,45 @@ def post_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def owner_medians(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each owner's median training log-likes, and the global median (one row)."""
-    per_owner = train.groupBy("user_id").agg(
-        F.percentile_approx("label", 0.5, ACCURACY).alias("owner_median"),
-        F.count(F.lit(1)).alias("owner_posts"),
-    )
-    overall = train.agg(F.percentile_approx("label", 0.5, ACCURACY).alias("global_median"))
-    return per_owner, overall
+#: Days in which a post's likes close in on their final count, from fast to slow audiences.
+SETTLING_DAYS = (0.1, 0.3, 1.0, 3.0, 10.0)
+
+
+def _least_squares(train: DataFrame, inputs: list[str], label: str, intercept: bool = True) -> PipelineModel:
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol=label, predictionCol=f"{label}_fitted", regParam=0.001,
+                         elasticNetParam=0.0, fitIntercept=intercept),
+    ]).fit(train)
 
 
 def predict_post_likes(spark: SparkSession, root: str, cut: str = "2024-06-01") -> DataFrame:
-    """Predicted settled like count of every post uploaded on or after ``cut``.
-
-    Trained on posts uploaded before ``cut``.  An owner with training posts
-    is predicted by the median of its training log(1 + likes): within one
-    owner, likes vary with nothing known at upload time.  An owner without
-    training posts is predicted by a linear model of log(1 + likes) on its
-    followers at upload (as of its latest earlier capture), media type and
-    tag counts, fitted on all training posts.
+    """Like counts of the posts uploaded on or after ``cut``, at the age they were last seen and once settled.
+
+    Trained on posts uploaded before ``cut``.  Log-likes are an owner's level less
+    what is still to come at the post's age.  The growth curve, a sum of decays
+    over ``SETTLING_DAYS``, is fitted on the differences between posts of one
+    owner, so that it doesn't depend on who posts; then each owner's level is the
+    median of its posts without the curve.  Owners without earlier posts get
+    their level from followers at upload, media type and tag counts.
     """
-    features = post_features(spark, root)
+    curve = [f"left{i}" for i in range(len(SETTLING_DAYS))]
+    features = post_features(spark, root).withColumns(
+        {name: F.exp(-F.col("age_days") / days) for name, days in zip(curve, SETTLING_DAYS, strict=True)})
     before = F.col("uploaded_at") < F.to_timestamp(F.lit(cut))
     train = features.where(before)
-    per_owner, _ = owner_medians(train)
-    inputs = ["log_followers", "no_followers", "video", "tags", "tagged"]
-    cold_start = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
-    ]).fit(train)
-    scored = cold_start.transform(features.where(~before)).join(per_owner, "user_id", "left")
-    log_likes = F.coalesce(F.col("owner_median"), F.col("prediction"))
-    return scored.select("post_unique_code", F.greatest(F.expm1(log_likes), F.lit(0.0)).alias("predicted_likes"))
+    means = train.groupBy("user_id").agg(*[F.avg(c).alias(f"mean_{c}") for c in ["label", *curve]])
+    apart = train.join(means, "user_id").select(*[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in ["label", *curve]])
+    weights = _least_squares(apart, curve, "label", intercept=False).stages[-1].coefficients.toArray().tolist()
+    growth = sum((F.col(c) * w for c, w in zip(curve, weights, strict=True)), F.lit(0.0))
+
+    levels = train.withColumn("level", F.col("label") - growth)
+    per_owner = levels.groupBy("user_id").agg(F.percentile_approx("level", 0.5, ACCURACY).alias("owner_level"))
+    newcomers = _least_squares(levels, ["log_followers", "no_followers", "video", "tags", "tagged"], "level")
+    scored = newcomers.transform(features.where(~before)).join(per_owner, "user_id", "left").withColumn(
+        "level", F.coalesce("owner_level", "level_fitted"))
+    now, settled = (F.greatest(F.expm1(c), F.lit(0.0)) for c in (F.col("level") + growth, F.col("level")))
+    return scored.select("post_unique_code", now.alias("predicted_likes"), F.greatest(now, settled).alias("settled_likes"))
 
 
 def forecast_followers(spark: SparkSession, root: str, cut: str = "2024-06-01",

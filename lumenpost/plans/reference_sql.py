@@ -8,6 +8,8 @@ decoding rules in that dialect.
 
 from __future__ import annotations
 
+from lumenpost.functions.text import ESCAPE
+
 AUDIT_TS_REGEX = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
 
@@ -45,7 +47,7 @@ def epoch_date_expr(col: str) -> str:
 
 # Python list literals of strings, decoded in DuckDB: the same element and
 # escape patterns as the Spark decoder (lumenpost.functions.text).
-_ELEMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_ELEMENT = rf"""'(?:[^'\\\r\n]|{ESCAPE})*'|"(?:[^"\\\r\n]|{ESCAPE})*\""""
 _TOKEN = r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[\s\S]|[^\\]+|\\"
 _SIMPLE = [(r"\\", "chr(92)"), (r"\'", "chr(39)"), (r'\"', "chr(34)"), (r"\n", "chr(10)"), (r"\r", "chr(13)"),
            (r"\t", "chr(9)"), (r"\a", "chr(7)"), (r"\b", "chr(8)"), (r"\f", "chr(12)"), (r"\v", "chr(11)")]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import brute
 import pytest
 from table_checks import assert_same_rows
@@ -54,14 +57,22 @@ def test_rank_of_empty_and_unconverged_graphs(spark):
         pagerank(edges, max_iterations=5)
 
 
-def test_hashtag_topics_are_components_of_strong_links(spark, small):
-    from collections import defaultdict
-    topics = G.hashtag_clusters(spark, small, min_posts=3, min_association=0.5).collect()
+def test_planted_topics_joined_by_a_few_tags_come_apart(spark):
+    """Made-up posts on four themes; one tag is in use everywhere, and some posts mix two themes."""
+    pick = random.Random(2)
+    themes = [[f"{name}{i}" for i in range(12)] for name in ("art", "bike", "cook", "dance")]
+    posts = [pick.sample(pick.choice(themes), 4) + ["love"] * pick.choice([0, 1]) for _ in range(800)]
+    posts += [pick.sample(themes[i % 4], 2) + pick.sample(themes[(i + 1) % 4], 2) for i in range(60)]
+    rows = spark.createDataFrame([(str(i), tag) for i, tags in enumerate(posts) for tag in tags], "post_unique_code string, tag string")
+    topics = {r.tag: r.topic for r in G.hashtag_topics(rows).collect()}
+    assert [{topics[tag] for tag in theme} for theme in themes] == [{"art0"}, {"bike0"}, {"cook0"}, {"dance0"}]
+
+
+def test_hashtag_clusters_are_named_by_their_least_tag(spark, small):
+    topics = G.hashtag_clusters(spark, small).collect()
     members = defaultdict(set)
     for r in topics:
         members[r.topic].add(r.tag)
         assert r.posts >= 3
-    for topic, tags in members.items():
-        assert topic == min(tags)
-        assert all(r.tags == len(members[r.topic]) for r in topics if r.topic == topic)
-    assert len({r.tag for r in topics}) == len(topics)
+    assert all(topic == min(tags) for topic, tags in members.items())
+    assert all(r.tags == len(members[r.topic]) for r in topics) and len({r.tag for r in topics}) == len(topics)

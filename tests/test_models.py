@@ -13,14 +13,7 @@ from lumenpost.plans import models as M
 CUT = "2024-06-01"
 
 
-# In the larger tables every owner has training posts, and within one owner
-# the last-seen like count varies only with how soon after upload the post was
-# last captured, which is not known at upload; no upload-time feature then
-# beats the owner median by a tenth.
-UNSETTLED = pytest.mark.xfail(reason="like counts vary within an owner only with capture age", strict=False)
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", pytest.param("sf0.1", marks=UNSETTLED)])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_predicted_likes_beat_owner_median(spark, scale):
     root = scale_dir(scale)
     features = M.post_features(spark, root)
@@ -33,7 +26,9 @@ def test_predicted_likes_beat_owner_median(spark, scale):
         per_owner.setdefault(uid, []).append(y)
     medians = {u: statistics.median(v) for u, v in per_owner.items()}
     overall = statistics.median(y for _, y in train)
-    predicted = {r.post_unique_code: r.predicted_likes for r in M.predict_post_likes(spark, root).collect()}
+    found = M.predict_post_likes(spark, root).collect()
+    assert all(r.settled_likes >= r.predicted_likes for r in found)
+    predicted = {r.post_unique_code: r.predicted_likes for r in found}
     assert set(predicted) == set(test)
     import math
     ours = sum(abs(math.log1p(predicted[c]) - y) for c, (_, y) in test.items()) / len(test)

@@ -83,3 +83,18 @@ def test_history_merge_matches_full_rebuild_and_is_idempotent(spark):
     assert_same_rows(merged.select(*cols), full.select(*cols).collect())
     again = merge_history(merged, caps.where(caps.audit_ts >= cut), "user_id", ["private", "verified"])
     assert_same_rows(again.select(*cols), full.select(*cols).collect())
+
+
+def test_history_does_not_depend_on_the_order_of_merges(spark):
+    from lumenpost.operators.history import merge_history, versions_from_captures
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"u{i}", start + dt.timedelta(days=d), rng.random() < 0.3) for i in range(5) for d in range(20)]
+    schema = "user_id string, audit_ts timestamp, private boolean"
+    full = versions_from_captures(spark.createDataFrame(rows, schema), "user_id", ["private"]).collect()
+    rng.shuffle(rows)
+    history = None
+    for batch in (rows[:30], rows[30:60], rows[20:80], rows[80:]):
+        history = merge_history(history, spark.createDataFrame(batch, schema), "user_id", ["private"]).checkpoint()
+    columns = ["user_id", "private", "valid_from", "valid_to", "is_current", "captured_at"]
+    assert_same_rows(history.select(*columns), [tuple(r[c] for c in columns) for r in full])

@@ -42,6 +42,15 @@ def test_python_literals_decode(spark, texts):
         assert r.v == ast.literal_eval(r.t)
 
 
+def test_text_that_is_no_literal_does_not_decode(spark):
+    """Made-up damage: broken lines, cut escapes and things that aren't strings."""
+    bad = ["['a\nb']", r"['\xZZ']", r"['\x4']", r"['\u12']", r"['\U00110000']", "['a', 1]", "['a'", "['a' 'b']x", "[,]", ""]
+    good = [r"['\x41\u00e9']", "['a\\\nb']", r"['\U0001f525', ]", "[]", r'''['it\'s', "é"]''']
+    df = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    found = {r.t: r.v for r in df.select("t", parse_list_text("t").alias("v")).collect()}
+    assert found == {**dict.fromkeys(bad), **{t: ast.literal_eval(t) for t in good}}
+
+
 @SETTINGS
 @given(st.lists(TEXT, min_size=1, max_size=40))
 def test_hashtag_split_matches_python(spark, captions):
