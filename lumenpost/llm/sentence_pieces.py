@@ -33,7 +33,7 @@ from sentencepiece import SentencePieceProcessor
 from lumenpost.llm.texts import blocks, read_documents
 
 #: Characters or ids that a task looks at together; a longer text comes alone.
-BLOCK_ITEMS = 2_000_000
+BLOCK_ITEMS = 500_000
 #: Words whose ids a task keeps before it starts anew.
 MOST_WORDS = 1_000_000
 SPACE = "▁"
