@@ -248,15 +248,16 @@ def claim_landed(spark: SparkSession, work: str, run_id: str) -> str:
 
 
 def daily_run(spark: SparkSession, root: str, run_id: str | None = None, work_root: str | None = None,
-              runs: list[int] | None = None) -> DataFrame:
+              runs: list[int] | None = None, span: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """One scheduled run over the stored fetches: extract, land, curate, then archive.
 
     ``runs`` names the extraction runs to process (default: all stored
-    fetches), so that each scheduled run can take only its own.  Invalid
+    fetches), so that each scheduled run can take only its own, and ``span`` the
+    UTC times from which and up to which fetches count.  Invalid
     payloads are set aside in a quarantine table.  The run curates the files
     that have landed when curation starts, and archives exactly those once
     all three curations have been written.  Rerunning an interrupted run with
-    the same ``run_id``, ``work_root`` and ``runs`` finishes it without losing
+    the same ``run_id``, ``work_root``, ``runs`` and ``span`` finishes it without losing
     or repeating rows.
     """
     use_utc(spark)
@@ -265,6 +266,9 @@ def daily_run(spark: SparkSession, root: str, run_id: str | None = None, work_ro
     fetches = read_table(spark, root, "profile_docs")
     if runs is not None:
         fetches = fetches.where(F.col("run_id").isin(runs))
+    if span is not None:
+        start, end = (F.to_timestamp(F.lit(at.strftime("%Y-%m-%d %H:%M:%S"))) for at in span)
+        fetches = fetches.where((F.col("captured_at") >= start) & (F.col("captured_at") < end))
     fs = FileSystem(spark)
     quarantine = f"{work}/quarantine/run={run_id}"
     if needs_writing(fs, quarantine, f"{work}/quarantine/_incomplete"):
