@@ -177,12 +177,18 @@ def all_spans(texts: list[str], tagger: CharTagger) -> Iterator[tuple[list[Span]
 
 
 def fit_tagger(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> CharTagger:
-    """A tagger fitted to at most ``most`` documents that hold digits or at signs.
+    """A tagger fitted to at most ``most`` different texts that hold digits or at signs.
 
+    They are chosen by hash alone, so that no other text is sent to the driver.
     Each gives at most its first 20,000 characters to the training, never to the search.
     """
-    chosen = docs.where(F.col("text").rlike("[0-9@]")).select(F.substring("text", 1, 20_000).alias("text"))
-    return train([r.text for r in chosen.orderBy(F.xxhash64("text"), "text").limit(most).collect()])
+    hashed = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
+    least = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(most).collect()]
+    if not least:
+        return train([])
+    chosen = hashed.where(F.col("hash") <= least[-1]).groupBy("hash").agg(
+        F.min(F.substring("text", 1, 20_000)).alias("text"))
+    return train([r.text for r in chosen.orderBy("hash").collect()])
 
 
 def find_personal_data(docs: DataFrame, tagger: CharTagger | None = None) -> DataFrame:

@@ -208,9 +208,9 @@ def score(docs: DataFrame, model: TwoViews | None) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that the classifier takes for good, columns as they were."""
-    rated = score(docs, co_train(docs, labels))
-    return rated.where(F.col("quality_score") >= least).select(*docs.columns)
+    """The documents that the classifier takes for good, with all their columns as they were, whatever their names."""
+    whole = docs.select(F.struct("*").alias("document"), "text", "lang", "source", "n_chars")
+    return score(whole, co_train(docs, labels)).where(F.col("quality_score") >= least).select("document.*")
 
 
 def rated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -93,3 +93,12 @@ def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     assert 3 in left and not left & set(range(200, 205))
     assert len(left & {i for i, (_, q, t) in enumerate(labels) if q and not t}) >= 75
     assert len(left & {i for i, (_, q, t) in enumerate(labels) if t or not q}) <= 4
+
+
+def test_the_classifier_keeps_columns_named_like_its_own(spark):
+    """Made-up documents that already carry scores."""
+    docs = spark.createDataFrame([(1, "some text", "en", "a", 9, 0.25, "x")],
+                                 "doc_id long, text string, lang string, source string, n_chars long, quality_score double, _scores string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    kept = quality_views.keep_good_documents(docs, labels)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [tuple(r) for r in docs.collect()]
