@@ -2,14 +2,15 @@
 
 One view is the text: which telling character runs occur in it, and its shape.
 The other is what is known about the page: language, source and length.  Each
-view has its own classifier.  Over several rounds each labels the unlabelled
-documents it is surest about for the other to learn from.  A last model,
-fitted on labelled documents that were held out, weighs the two calibrated
-views, so a view that knows nothing gets no say.  All documents are scored.
+view has its own classifier.  Over several rounds each scores all unlabelled
+documents and labels those it is surest about for the other to learn from.  A
+last model, fitted on labelled documents that were held out, weighs the two
+calibrated views, so a view that knows nothing gets no say.  All documents are
+scored.
 
-A document is good if it is labelled of quality and not toxic.  The models are
-fitted on bounded samples (``LABELLED`` and ``UNLABELLED`` documents, picked by
-hash); the search for telling runs reads the labelled sample.
+A document is good if it is labelled of quality and not toxic.  Labelled
+documents are learnt from up to a bound, picked by hash; the search for telling
+runs reads the same sample.
 
 Defined cases: a null text counts as empty; null metadata is a value of its own;
 without labels of both classes every document is kept; repeated rows are scored
@@ -24,13 +25,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenpost.llm.texts import read_documents
 from lumenpost.session import shared_dir
 
-LABELLED, UNLABELLED = 6000, 3000
+LABELLED, JOINING = 6000, 500
 ROUNDS, CONFIDENT = 3, 0.95
 RUN_BYTES, RUN_SLOTS, RUNS_KEPT = 5, 1 << 22, 1000
 SHAPES, SOURCES = 12, 64
@@ -147,45 +148,75 @@ def telling_runs(sample: DataFrame) -> np.ndarray:
     return np.array(sorted(set(best)), np.int64)
 
 
-def co_train(docs: DataFrame, labels: DataFrame) -> TwoViews | None:
-    """Fit both views; ``None`` if the labels don't show both classes."""
-    shared_dir(docs.sparkSession)
-    known = labels.where("quality IS NOT NULL").select("doc_id", "quality", F.coalesce("toxic", F.lit(0)).alias("toxic"))
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
-    others = (docs.select("doc_id").join(known, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(UNLABELLED).select("doc_id", F.lit(None).cast("int").alias("quality"),
-                                        F.lit(None).cast("int").alias("toxic")))
-    # Both samples are bounded, so they fit a broadcast at any size of the corpus.
-    sample = docs.select("doc_id", "text", "lang", "source", "n_chars").join(
-        F.broadcast(picked.unionByName(others)), "doc_id").checkpoint()
-    runs = telling_runs(sample.where("quality IS NOT NULL"))
-
-    def features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def with_features(docs: DataFrame, runs: np.ndarray) -> DataFrame:
+    """Each document's features in both views, as ``text`` and ``page``, in place of what they come from."""
+    @F.pandas_udf("struct<text array<int>, page array<int>>")
+    def features(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         slots = run_slots(runs)
-        for part in parts:
+        for text, lang, source, length in parts:
             yield pd.DataFrame({
-                "doc_id": part["doc_id"], "good": np.where(part["quality"].isna(), -1,
-                                                           (part["quality"] > 0) & ~(part["toxic"] > 0)).astype(int),
-                "text": [text_features(t, slots) for t in part["text"]],
-                "page": [page_features(*p) for p in zip(part["lang"], part["source"], part["n_chars"].fillna(0),
-                                                        strict=True)]})
-
-    rows = sample.mapInPandas(features, "doc_id long, good int, text array<long>, page array<long>").toPandas()
-    rows = rows.sort_values("doc_id", kind="stable", ignore_index=True)
-    good = rows["good"].to_numpy()
+                "text": [text_features(t, slots) for t in text],
+                "page": [page_features(*p) for p in zip(lang, source, length.fillna(0), strict=True)]})
+
+    used = ("text", "lang", "source", "n_chars")
+    return docs.withColumn("_features", features(*used)).drop(*used).select("*", "_features.*").drop("_features")
+
+
+def surest(others: DataFrame, weights: list[np.ndarray], calibrated: list[np.ndarray], joining: int) -> pd.DataFrame:
+    """Of all documents in ``others``, those that a view is surest about: up to ``joining`` for each view and class."""
+    @F.pandas_udf("array<double>")
+    def chances(text: pd.Series, page: pd.Series) -> pd.Series:
+        odds = []
+        for rows, weight, (slope, offset) in zip((text, page), weights, calibrated, strict=True):
+            starts = np.concatenate([[0], np.cumsum([len(r) for r in rows])[:-1]]).astype(np.int64)
+            odds.append(slope * (np.add.reduceat(weight[np.concatenate(rows.to_list())], starts) + weight[-1]) + offset)
+        return pd.Series(list(1 / (1 + np.exp(-np.clip(np.stack(odds, 1), -50, 50)))), dtype=object)
+
+    chance = F.col("chance")
+    order = Window.partitionBy("view", "good").orderBy(F.abs(chance - 0.5).desc(), F.xxhash64("text", "page"))
+    return (
+        others.select("text", "page", F.posexplode(chances("text", "page")).alias("view", "chance"))
+        .where(F.abs(chance - 0.5) > CONFIDENT - 0.5).withColumn("good", (chance > 0.5).cast("int"))
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= joining)
+        .select("text", "page", "view", "good", "place").toPandas()
+        .sort_values(["view", "good", "place"], ignore_index=True)
+    )
+
+
+def co_train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, joining: int = JOINING) -> TwoViews | None:
+    """Fit both views; ``None`` if the labels don't show both classes.
+
+    At most ``labelled`` labelled documents are learnt from.  In each round every
+    unlabelled document is scored, and each view hands the other the up to
+    ``joining`` documents of each class that it is surest about.
+    """
+    shared_dir(docs.sparkSession)
+    known = labels.where("quality IS NOT NULL").select("doc_id", "quality", F.coalesce("toxic", F.lit(0)).alias("toxic"))
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    read = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    sample = read.join(F.broadcast(picked), "doc_id").checkpoint()
+    runs = telling_runs(sample)
+    rows = with_features(sample, runs).toPandas().sort_values("doc_id", kind="stable", ignore_index=True)
+    good = ((rows["quality"] > 0) & ~(rows["toxic"] > 0)).to_numpy().astype(int)
     if not (good == 0).any() or not (good == 1).any():
         return None
-    views = [_dense(rows["text"].tolist(), SHAPES + len(runs)), _dense(rows["page"].tolist(), PAGE_SIZE)]
-    held = (np.arange(len(good)) % 4 == 0) & (good >= 0)
-    target = [np.where(held, -1, good), np.where(held, -1, good)]
-    for _ in range(ROUNDS):
-        weights = [_fit(x[t >= 0], t[t >= 0]) for x, t in zip(views, target, strict=True)]
-        for own, other in ((0, 1), (1, 0)):
-            score = views[own] @ weights[own]
-            calibrated = _fit(np.stack([score[held], np.ones(held.sum())], 1).astype(np.float32), good[held], alike=False)
-            chance = 1 / (1 + np.exp(-(calibrated[0] * score + calibrated[1])))
-            sure = (good < 0) & (target[other] < 0) & (np.abs(chance - 0.5) > CONFIDENT - 0.5)
-            target[other] = np.where(sure, chance > 0.5, target[other])
+    # Documents with the same features teach the same, so one of them is enough.
+    others = with_features(read, runs).join(known, "doc_id", "left_anti").select("text", "page").distinct().checkpoint()
+
+    sizes = {"text": SHAPES + len(runs), "page": PAGE_SIZE}
+    views = [_dense(rows[name].tolist(), size) for name, size in sizes.items()]
+    held = np.arange(len(good)) % 4 == 0
+    joined = rows.iloc[:0].assign(view=0, good=0)
+    for turn in range(ROUNDS):
+        weights, calibrated = [], []
+        for own, (name, size) in enumerate(sizes.items()):
+            taught = joined[joined["view"] != own]
+            x = np.concatenate([views[own][~held], _dense(taught[name].tolist(), size)])
+            weights.append(_fit(x, np.concatenate([good[~held], taught["good"].to_numpy().astype(int)])))
+            odds = np.stack([views[own][held] @ weights[own], np.ones(held.sum())], 1).astype(np.float32)
+            calibrated.append(_fit(odds, good[held], alike=False))
+        if turn < ROUNDS - 1:
+            joined = surest(others, weights, calibrated, joining)
     both = np.stack([np.clip(x @ w, -20, 20) for x, w in zip(views, weights, strict=True)] + [np.ones(len(good))], 1)
     return TwoViews(runs, *weights, _fit(both[held].astype(np.float32), good[held], alike=False))
 
