@@ -15,6 +15,8 @@ from lumenpost.plans.landed import decoded
 from lumenpost.plans.quality import RUN_STAMP_PATTERN
 from lumenpost.plans.reference_sql import big, boolean, na, ts
 from lumenpost.session import new_work_dir
+from lumenpost.sources.buckets import merge_into_buckets, read_buckets
+from lumenpost.sources.files import FileSystem
 
 POST_STATE_VALUES = ["user_id", "like_count", "comment_count", "view_count"]
 ACCOUNT_FLAGS = ["private", "verified", "business_account"]
@@ -24,24 +26,29 @@ def run_month(landed_file: str = "landed_file"):
     return F.substring(F.regexp_extract(F.col(landed_file), RUN_STAMP_PATTERN, 1), 1, 6)
 
 
-def _batches(df: DataFrame) -> list[str]:
-    """Run-stamp months present, in order (a handful of values)."""
-    return [r[0] for r in df.select(run_month().alias("m")).distinct().orderBy("m").collect()]
+def merge_posts(spark: SparkSession, path: str, posts: DataFrame) -> list[int]:
+    """Merge decoded post observations into the current-state table at ``path``; returns the buckets rewritten."""
+    return merge_into_buckets(
+        spark, path, posts.where("audit_ts IS NOT NULL"), "post_unique_code",
+        lambda stored, new: merge_current(stored, new, "post_unique_code", ["audit_ts", "like_count"], POST_STATE_VALUES))
 
 
 def upsert_current_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Current state per post, merged from the landed post files batch by batch."""
-    posts = decoded(spark, root, "account_post")
-    table_root = new_work_dir(spark, "current-posts")
-    current = None
-    for i, month in enumerate(_batches(posts)):
-        batch = posts.where(run_month() == month)
-        merged = merge_current(current, batch, "post_unique_code",
-                               ["audit_ts", "like_count"], POST_STATE_VALUES)
-        path = f"{table_root}/v{i}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
-    return current.select("post_unique_code", *POST_STATE_VALUES, "first_seen", "last_seen")
+    """Current state per post, merged from the landed post files month by month.
+
+    The decoded rows are laid out by month once, so each merge reads its own
+    rows and the buckets of the stored table that they fall in.
+    """
+    work = new_work_dir(spark, "current-posts")
+    columns = ["post_unique_code", "audit_ts", *POST_STATE_VALUES]
+    decoded(spark, root, "account_post").select(*columns, F.concat(F.lit("m"), run_month()).alias("month")).hint(
+        "rebalance", "month").write.partitionBy("month").parquet(f"{work}/rows")
+    state = spark.createDataFrame([], spark.read.parquet(f"{work}/rows").select(
+        "post_unique_code", *POST_STATE_VALUES, F.col("audit_ts").alias("first_seen"), F.col("audit_ts").alias("last_seen")).schema)
+    for month in FileSystem(spark).list_dirs(f"{work}/rows"):
+        merge_posts(spark, f"{work}/table", spark.read.parquet(month))
+    stored = read_buckets(spark, f"{work}/table")
+    return state if stored is None else stored.select(*state.columns)
 
 
 def account_captures(spark: SparkSession, root: str) -> DataFrame:
