@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from lumenpost.llm import personal_data, quality_views
 
@@ -102,3 +104,13 @@ def test_the_classifier_keeps_columns_named_like_its_own(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     kept = quality_views.keep_good_documents(docs, labels)
     assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [tuple(r) for r in docs.collect()]
+
+
+def test_each_view_hands_on_the_documents_it_is_surest_about(spark):
+    """The text view is sure of three documents, the page view of one."""
+    others = spark.createDataFrame([([0], [0]), ([0, 1], [0]), ([2], [0]), ([3], [1])], "text array<int>, page array<int>")
+    weights = [np.array([4.0, 2.0, -5.0, 0.0, 0.0]), np.array([0.0, -9.0, 0.0])]
+    found = quality_views.surest(others, weights, [np.array([1.0, 0.0])] * 2, joining=1)
+    assert [(list(r.text), r.view, r.good) for r in found.itertuples()] == [([2], 0, 0), ([0, 1], 0, 1), ([3], 1, 0)]
+    assert len(quality_views.surest(others, weights, [np.array([1.0, 0.0])] * 2, joining=9)) == 4
+    assert quality_views.surest(others.limit(0), weights, [np.array([1.0, 0.0])] * 2, joining=9).empty
