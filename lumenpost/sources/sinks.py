@@ -74,20 +74,21 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
 
 
 def object_store_settings(endpoint: str | None = None,
-                          credentials_provider: str = "com.amazonaws.auth.DefaultAWSCredentialsProviderChain",
+                          credentials_provider: str | None = None,
                           path_style: bool = False) -> dict[str, str]:
     """Session settings for reading and writing ``s3a://`` paths.
 
-    Credentials come from the provider chain, never from code.  Pass the
-    result to ``build_session(extra=...)``; the connector jars must be on the
+    Credentials come from the connector's own chain of providers (settings,
+    environment, instance role) or from the class named, never from code.
+    Pass the result to ``build_session(extra=...)``; the connector jars must be on the
     classpath.
     """
     conf = {
         "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
-        "spark.hadoop.fs.s3a.aws.credentials.provider": credentials_provider,
         "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
-        "spark.hadoop.com.amazonaws.services.s3.enableV4": "true",
     }
+    if credentials_provider:
+        conf["spark.hadoop.fs.s3a.aws.credentials.provider"] = credentials_provider
     if endpoint:
         conf["spark.hadoop.fs.s3a.endpoint"] = endpoint
     return conf
