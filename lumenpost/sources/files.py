@@ -8,21 +8,38 @@ JVM gateway), so they work for any scheme the session can read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import cached_property
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+#: File operations that :meth:`FileSystem.each` has under way at once.
+CONCURRENT = 16
+
 
 @dataclass
 class FileSystem:
     spark: SparkSession
+    _opened: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def _path(self, path: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    @cached_property
+    def _path(self):
+        """Hadoop's ``Path`` class, looked up once: finding a class by name takes longer than moving a file."""
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
     def _fs(self, path: str):
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return self._path(path).getFileSystem(conf)
+        store = urlparse(path)[:2]
+        if store not in self._opened:
+            self._opened[store] = self._path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._opened[store]
+
+    def each(self, work: Callable, items: Iterable) -> list:
+        """Results of ``work`` on every item, several at a time, for operations on many files."""
+        with ThreadPoolExecutor(CONCURRENT) as pool:
+            return list(pool.map(work, items))
 
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
@@ -71,6 +88,25 @@ class FileSystem:
         """Whether any file or folder fits the glob ``pattern``."""
         return bool(self._fs(pattern).globStatus(self._path(pattern)))
 
+    def glob(self, pattern: str) -> list[str]:
+        """Files and folders that fit the glob ``pattern``, listed without a Spark job."""
+        found = self._fs(pattern).globStatus(self._path(pattern)) or []
+        return sorted(self.each(lambda status: status.getPath().toString(), found))
+
+    def count(self, pattern: str) -> int:
+        """How many files and folders fit the glob ``pattern``."""
+        return len(self._fs(pattern).globStatus(self._path(pattern)) or [])
+
+    def has_files(self, root: str) -> bool:
+        """Whether :meth:`list_files` would find a file; stops at the first."""
+        if not self.exists(root):
+            return False
+        files = self._fs(root).listFiles(self._path(root), True)
+        while files.hasNext():
+            if files.next().getPath().getName()[0] not in "_.":
+                return True
+        return False
+
     def delete(self, path: str) -> None:
         """Delete a file, or a folder with its contents."""
         self._fs(path).delete(self._path(path), True)
@@ -81,9 +117,10 @@ class FileSystem:
         Within one file system this is a rename, so no bytes pass through the
         driver; across file systems it is copy, check, then delete.
         """
-        src_fs, dst_fs = self._fs(src), self._fs(dst)
-        dst_fs.mkdirs(self._path(dst).getParent())
-        if src_fs.getUri().equals(dst_fs.getUri()) and src_fs.rename(self._path(src), self._path(dst)):
+        src_fs, dst_fs, target = self._fs(src), self._fs(dst), self._path(dst)
+        dst_fs.mkdirs(target.getParent())
+        same = src_fs is dst_fs or src_fs.getUri().equals(dst_fs.getUri())
+        if same and src_fs.rename(self._path(src), target):
             return
         self.copy(src, dst)
         if not self.exists(dst):

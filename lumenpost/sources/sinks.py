@@ -9,7 +9,7 @@ file from every task, while adaptive execution still splits a hot date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lumenpost.sources.landed import CSV_OPTIONS
@@ -17,6 +17,16 @@ from lumenpost.sources.landed import CSV_OPTIONS
 DATE_KEYS = ("year", "month", "day")
 
 
+def small_file_tasks(spark: SparkSession) -> int:
+    """Number of tasks for writing many small files.
+
+    Such a write takes time for every file, hardly for its bytes.  Adaptive
+    execution merges partitions by their bytes, which would leave thousands of
+    files to one task; a number given to ``repartition`` is kept.
+    """
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headered CSV that :func:`read_landed_csv` reads back unchanged.
 
@@ -96,5 +106,6 @@ def object_store_settings(endpoint: str | None = None,
 
 __all__ = [
     "DATE_KEYS", "append_table", "object_store_settings", "read_partitioned",
+    "small_file_tasks",
     "write_csv", "write_jdbc", "write_snapshot",
 ]
