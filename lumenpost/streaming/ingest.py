@@ -78,6 +78,9 @@ def start_curation(spark: SparkSession, table: str, source_dir: str, sink_dir: s
     stream = landed_stream(spark, source_dir, table, max_files_per_trigger, archive_dir).observe(
         "ingest", F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("landed_file")).alias("files"))
     curated = curate(decode_landed(stream, table))
+    if keys:
+        # Otherwise every task would write a small file for every date it meets.
+        curated = curated.repartition(*keys)
     writer = (
         curated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
