@@ -32,10 +32,12 @@ from lumenpost.session import new_work_dir, use_utc
 from lumenpost.sources.files import FileSystem
 from lumenpost.sources.landed import CSV_OPTIONS, decode_landed, read_landed_csv, read_table
 from lumenpost.sources.profiles import rejected_fetches, valid_profiles
-from lumenpost.sources.sinks import DATE_KEYS, read_partitioned, write_snapshot
+from lumenpost.sources.sinks import DATE_KEYS, read_partitioned, small_file_tasks, write_snapshot
 
 RUN_FORMAT = "yyyyMMdd'T'HHmmss"
 CURATED = tuple(CURATIONS)
+#: A landed file holds so many rows of a run at most.
+ROWS_A_FILE = 250_000
 
 
 def encode_for_landing(df: DataFrame, table: str) -> DataFrame:
@@ -67,9 +69,9 @@ def land_tables(spark: SparkSession, tables: dict[str, DataFrame], stamps: DataF
     """Write each table as headered CSV under ``<l0_root>/<table>/run=<stamp>/``.
 
     Writing into a run folder that already exists is an error.  Rows are
-    rebalanced by run before writing, so a run lands as a few moderate files
-    (multi-line CSV cannot be split on read) and a very large run is still
-    spread over tasks.
+    dealt out by run before writing, so a run lands as one file for every
+    ``ROWS_A_FILE`` of its row numbers (multi-line CSV cannot be split on read)
+    and a very large run is still spread over tasks.
     """
     landed = land_tables_counted(spark, tables, stamps, l0_root)
     return {t: path for t, (path, _) in landed.items()}
@@ -93,7 +95,8 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
             if not df.join(clash, "run_id", "left_semi").isEmpty():
                 raise FileExistsError(f"a run folder under {path} already exists")
         written = Observation(f"landed_{table}")
-        landed = encode_for_landing(df.join(stamps, "run_id"), table).hint("rebalance", "run")
+        part = F.floor(F.col(TABLE_COLUMNS[table][0]).cast("bigint") / ROWS_A_FILE)
+        landed = encode_for_landing(df.join(stamps, "run_id"), table).repartition(small_file_tasks(spark), "run", part)
         counted = landed.observe(written, F.count(F.lit(1)).alias("rows"))
         write_csv_options(counted.write.mode("append").partitionBy("run")).csv(path)
         # A write of no rows may run no task, and then observes nothing.
@@ -119,7 +122,7 @@ def land_profile_batch(spark: SparkSession, root: str) -> DataFrame:
     finally:
         profiles.unpersist()
     fs = FileSystem(spark)
-    report = [(table, len(fs.list_files(path)), rows) for table, (path, rows) in landed.items()]
+    report = [(table, fs.count(f"{path}/run=*/part-*"), rows) for table, (path, rows) in landed.items()]
     return spark.createDataFrame(report, "table_name string, files bigint, rows bigint")
 
 
@@ -180,7 +183,7 @@ def archive_landed(spark: SparkSession, l0_root: str, archive_root: str, tables=
     counts = []
     for table in tables:
         folder = f"{root}/{table}"
-        if not fs.list_files(folder):
+        if not fs.has_files(folder):
             continue
         per_file = (
             read_landed_csv(spark, folder, table)
