@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenpost.operators.curate import curate_accounts, curate_posts, curate_users
 from lumenpost.schemas import landed_text_schema
-from lumenpost.session import use_utc
+from lumenpost.session import list_in_few_tasks, use_utc
 from lumenpost.sources.landed import CSV_OPTIONS, NO_NULL_TEXT, decode_landed
 from lumenpost.sources.sinks import DATE_KEYS
 
@@ -49,7 +49,7 @@ def landed_stream(spark: SparkSession, source_dir: str, table: str, max_files_pe
     """
     use_utc(spark)
     reader = (
-        spark.readStream.schema(landed_text_schema(table, with_file=False))
+        list_in_few_tasks(spark).readStream.schema(landed_text_schema(table, with_file=False))
         .options(**CSV_OPTIONS)
         .option("nullValue", NO_NULL_TEXT)
         .option("enforceSchema", "false")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lumenpost.plans.runs import land_tables
 from lumenpost.schemas import TABLE_COLUMNS, TYPED
+from lumenpost.sources.landed import read_landed_csv
 from lumenpost.sources.sinks import write_csv
 from lumenpost.streaming import ingest
 
@@ -34,3 +35,15 @@ def test_a_batch_writes_one_file_for_each_date(spark, tmp_path):
     assert ingest.read_sink(spark, f"{tmp_path}/l1").count() == 80
     per_date = Counter(f.parent for f in (tmp_path / "l1").rglob("part-*.parquet"))
     assert list(per_date.values()) == [1, 1]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    # Made-up users, one to a folder.
+    for i in range(200):
+        (tmp_path / f"run={i}").mkdir()
+        (tmp_path / f"run={i}" / "part.csv").write_text(f"{','.join(TABLE_COLUMNS['user'])}\n{i},{i},a,,,\n")
+    spark.sparkContext.setJobGroup("listed", "listed")
+    assert read_landed_csv(spark, str(tmp_path), "user").count() == 200
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listed") for s in status.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in map(status.getStageInfo, stages) if s) < 200
