@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lumenpost.plans.runs import land_tables
 from lumenpost.schemas import TABLE_COLUMNS, TYPED
-from lumenpost.sources.landed import read_landed_csv
+from lumenpost.sources.landed import read_csv_inferred, read_landed_csv
 from lumenpost.sources.sinks import write_csv
 from lumenpost.streaming import ingest
 
@@ -37,6 +37,19 @@ def test_a_batch_writes_one_file_for_each_date(spark, tmp_path):
     assert list(per_date.values()) == [1, 1]
 
 
+def test_types_of_many_files_are_inferred_by_several_tasks(spark, tmp_path):
+    # Made-up counts; one file's text makes a column text.
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_text(f'id,n,"a ""note"""\n{i},{"NA" if i == 7 else i},"two\nlines"\n')
+    spark.sparkContext.setJobGroup("inferred", "inferred")
+    rows = read_csv_inferred(spark, str(tmp_path))
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("inferred") for s in status.getJobInfo(job).stageIds]
+    assert max(status.getStageInfo(s).numTasks for s in stages) > 1
+    assert rows.dtypes == [("id", "int"), ("n", "string"), ('a "note"', "string")]
+    assert {r[2] for r in rows.collect()} == {"two\nlines"} and rows.count() == 40
+
+
 def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     # Made-up users, one to a folder.
     for i in range(200):
