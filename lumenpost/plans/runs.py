@@ -16,23 +16,25 @@ moving it to ``claimed/run=<run_id>``, and curates and archives exactly that.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumenpost.functions.text import encode_audit_ts, encode_bool, encode_list_text
 from lumenpost.operators.curate import CURATIONS, curated_schema
 from lumenpost.plans.profiles import extracted_tables
 from lumenpost.schemas import NOT_APPLICABLE_COLUMNS, TABLE_COLUMNS, TYPED, landed_text_schema
-from lumenpost.session import new_work_dir, use_utc
+from lumenpost.session import is_local_fs, local_path, new_work_dir, use_utc
 from lumenpost.sources.files import FileSystem
-from lumenpost.sources.landed import CSV_OPTIONS, decode_landed, read_landed_csv, read_table
+from lumenpost.sources.landed import TEXT_OPTIONS, decode_landed, read_landed_csv, read_table
 from lumenpost.sources.profiles import rejected_fetches, valid_profiles
 from lumenpost.sources.sinks import DATE_KEYS, read_partitioned, small_file_tasks, write_snapshot
+from lumenpost.sources.small_files import write_small_files
 
 RUN_FORMAT = "yyyyMMdd'T'HHmmss"
 CURATED = tuple(CURATIONS)
@@ -40,7 +42,7 @@ CURATED = tuple(CURATIONS)
 ROWS_A_FILE = 250_000
 
 
-def encode_for_landing(df: DataFrame, table: str) -> DataFrame:
+def encode_for_landing(df: DataFrame, table: str, place: Column | str = "run") -> DataFrame:
     """Typed table to landed text: True/False, list literals, NA for not-applicable values."""
     cols = []
     for name in TABLE_COLUMNS[table]:
@@ -57,7 +59,7 @@ def encode_for_landing(df: DataFrame, table: str) -> DataFrame:
         if name in NOT_APPLICABLE_COLUMNS:
             text = F.coalesce(text, F.lit("NA"))
         cols.append(text.alias(name))
-    return df.select(*cols, F.col("run"))
+    return df.select(*cols, place)
 
 
 def run_stamps(profiles: DataFrame) -> DataFrame:
@@ -94,10 +96,12 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
             clash = stamps.join(spark.createDataFrame(existing, "run string"), "run", "left_semi")
             if not df.join(clash, "run_id", "left_semi").isEmpty():
                 raise FileExistsError(f"a run folder under {path} already exists")
-        written = Observation(f"landed_{table}")
         part = F.floor(F.col(TABLE_COLUMNS[table][0]).cast("bigint") / ROWS_A_FILE)
-        landed = encode_for_landing(df.join(stamps, "run_id"), table).repartition(small_file_tasks(spark), "run", part)
-        counted = landed.observe(written, F.count(F.lit(1)).alias("rows"))
+        dealt = df.join(stamps, "run_id").withColumn("part", part).repartition(small_file_tasks(spark), "run", "part")
+        if is_local_fs(path):
+            return path, _land_mounted(dealt, table, path)
+        written = Observation(f"landed_{table}")
+        counted = encode_for_landing(dealt, table).observe(written, F.count(F.lit(1)).alias("rows"))
         write_csv_options(counted.write.mode("append").partitionBy("run")).csv(path)
         # A write of no rows may run no task, and then observes nothing.
         return path, int(written.get.get("rows", 0))
@@ -107,8 +111,22 @@ def land_tables_counted(spark: SparkSession, tables: dict[str, DataFrame], stamp
         return {table: future.result() for table, future in futures.items()}
 
 
+def _land_mounted(dealt: DataFrame, table: str, path: str) -> int:
+    """Write the run folders beside ``path``'s others, move them in when all are complete, and count their rows."""
+    folder = local_path(path)
+    stage = f"{folder}/_unfinished-{uuid.uuid4().hex}"
+    os.makedirs(stage)
+    name = F.format_string("run=%s/part-%05d-%d.csv", "run", F.spark_partition_id(), F.coalesce("part", F.lit(0)))
+    landed = encode_for_landing(dealt, table, name.alias("file"))
+    rows = write_small_files(landed, stage).agg(F.sum("rows").alias("rows")).first().rows
+    for run in os.listdir(stage):
+        os.rename(f"{stage}/{run}", f"{folder}/{run}")
+    os.rmdir(stage)
+    return rows or 0
+
+
 def write_csv_options(writer):
-    return writer.options(**CSV_OPTIONS).option("emptyValue", '""').option("nullValue", "")
+    return writer.options(**TEXT_OPTIONS)
 
 
 def land_profile_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,15 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     status = spark.sparkContext.statusTracker()
     stages = [s for job in status.getJobIdsForGroup("listed") for s in status.getJobInfo(job).stageIds]
     assert max(s.numTasks for s in map(status.getStageInfo, stages) if s) < 200
+
+
+def test_landing_starts_no_process_for_each_file(spark, tmp_path):
+    made_up = {"id_user": F.col("id"), "id_num": F.col("id"), "username": F.lit("someone")}
+    users = spark.range(5).select(
+        *[made_up.get(c, F.lit(None)).cast(TYPED["user"][c]).alias(c) for c in TABLE_COLUMNS["user"]],
+        F.col("id").alias("run_id"))
+    stamps = spark.range(5).select(F.col("id").alias("run_id"), F.format_string("run%d", "id").alias("run"))
+    land_tables(spark, {"user": users}, stamps, f"file://{tmp_path}")
+    # Hadoop's local files come with checksum files, and each of both takes a process.
+    assert len([f for f in (tmp_path / "user").rglob("*") if f.is_file()]) == 5
+    assert sorted(f.name for f in (tmp_path / "user").iterdir()) == [f"run=run{i}" for i in range(5)]
