@@ -1,11 +1,8 @@
-"""Byte-level byte-pair encoding and decoding as recursive queries.
+"""Byte-level byte-pair encoding and decoding.
 
-Every task opens an in-process DuckDB.  Words are rows of token positions; each
-step of a recursive query joins neighbouring tokens with the merge table and
-contracts the leftmost pair of least rank in every word, until no word has a
-pair left.  Decoding joins token ids with the vocabulary and puts the bytes
-together by an ordered aggregation.  Spark splits the documents over tasks; a
-task keeps the encodings of words that it has met.
+A word starts as single bytes; the neighbours whose union has the least rank are
+joined, the leftmost first, until no union has a rank.  Spark splits the
+documents over tasks; a task keeps the encodings of words that it has met.
 
 Defined cases: a null text counts as empty and has no tokens; texts of any
 length are encoded whole.
@@ -16,8 +13,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from struct import pack
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,84 +29,74 @@ from lumenpost.llm.texts import read_documents
 BLOCK_CHARS = 1_000_000
 #: Words whose encodings a task keeps before it starts anew.
 MOST_WORDS = 400_000
-
-CONTRACT_PAIRS = """
-WITH RECURSIVE state(word, pos, token, done) AS (
-    SELECT word, pos, token, false FROM start_tokens
-    UNION ALL
-    (WITH ranked AS MATERIALIZED (
-        SELECT s.word, s.pos, s.token, s.next_pos, p.merged * 4294967296 + s.pos AS pair
-        FROM (SELECT word, pos, token, lead(token) OVER places AS following, lead(pos) OVER places AS next_pos
-              FROM state WHERE NOT done WINDOW places AS (PARTITION BY word ORDER BY pos)) s
-        LEFT JOIN pairs p ON p.first = s.token AND p.second = s.following),
-     best AS MATERIALIZED (
-        SELECT word, min(pair) AS pair, arg_min(next_pos, pair) AS swallowed FROM ranked GROUP BY word)
-     SELECT r.word, r.pos, CASE WHEN r.pair = b.pair THEN b.pair // 4294967296 ELSE r.token END, b.pair IS NULL
-     FROM ranked r JOIN best b USING (word) WHERE r.pos IS DISTINCT FROM b.swallowed)
-)
-SELECT word, list(token ORDER BY pos) AS tokens FROM state WHERE done GROUP BY word ORDER BY word
-"""
-
-JOIN_TOKENS = """
-SELECT text, string_agg(latin, '' ORDER BY pos) AS latin
-FROM tokens JOIN vocabulary USING (token) GROUP BY text
-"""
+#: Up to this length, searching a word's few unions is faster than keeping them in a queue.
+SHORT_BYTES = 100
+NO_RANK = 1 << 32
+
+
+def join_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word's tokens."""
+    if word in ranks:
+        return [ranks[word]]
+    return (_join_short if len(word) <= SHORT_BYTES else _join_long)(word, ranks)
+
+
+def _join_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Search all unions anew for each join."""
+    find, none = ranks.get, NO_RANK
+    cuts = list(range(len(word) + 1))
+    unions = [find(word[i:i + 2], none) for i in range(len(word) - 1)]
+    while unions and (least := min(unions)) < none:
+        i = unions.index(least)
+        del unions[i], cuts[i + 1]
+        if i < len(unions):
+            unions[i] = find(word[cuts[i]:cuts[i + 2]], none)
+        if i:
+            unions[i - 1] = find(word[cuts[i - 1]:cuts[i + 1]], none)
+    return [ranks[word[start:end]] for start, end in pairwise(cuts)]
+
+
+def _join_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keep the unions in a queue, which takes time nearly in proportion to the word's length."""
+    size = len(word)
+    # Where the token that starts at a place ends (0: none starts there), and where the one that ends there starts.
+    ends, starts = [*range(1, size + 1), 0], [*range(-1, size)]
+    unions = [(ranks[word[i:i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(unions)
+    while unions:
+        _, start, middle, end = heappop(unions)
+        if ends[start] != middle or ends[middle] != end:
+            continue
+        ends[start], ends[middle], starts[end] = end, 0, start
+        for first, second, last in ((start, end, ends[end]), (starts[start], start, end)):
+            if first >= 0 and last and (rank := ranks.get(word[first:last])) is not None:
+                heappush(unions, (rank, first, second, last))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
 class BytePairs:
-    """One in-process database with the merge table and the vocabulary of a rank file."""
+    """The tokens of a rank file, and the encodings of the words met so far."""
 
     def __init__(self, path: str):
         self.words: dict[str, bytes] = {}
-        ranks = read_ranks(path)
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
-                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        first, second, merged = np.array(pairs, np.int64).reshape(-1, 3).T
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        self.db.register("pairs_in", pa.table({"first": first, "second": second, "merged": merged}))
-        self.db.register("vocabulary_in", pa.table({
-            "token": pa.array(list(ranks.values()), pa.int64()),
-            "latin": [t.decode("latin-1") for t in ranks]}))
-        self.db.execute("CREATE TABLE pairs AS FROM pairs_in")
-        self.db.execute("CREATE TABLE vocabulary AS FROM vocabulary_in")
+        self.ranks = read_ranks(path)
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece of text, whose distinct new words are encoded together."""
+        """The ids of each piece of text, as little-endian unsigned 32-bit integers."""
         if len(self.words) > MOST_WORDS:
             self.words.clear()
-        split = [SPLIT.findall(piece) for piece in pieces]
-        new = list({word for words in split for word in words}.difference(self.words))
-        self.words.update(zip(new, self.encode_words(new), strict=True))
-        return [b"".join([self.words[word] for word in words]) for words in split]
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
-        for i in range(0, len(words), 50_000):
-            raw = [w.encode("utf-8", "replace") for w in words[i:i + 50_000]]
-            sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-            begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-            self.db.register("start_tokens", pa.table({
-                "word": np.repeat(np.arange(len(raw)), sizes), "pos": np.arange(int(sizes.sum())) - begin,
-                "token": self.single[np.frombuffer(b"".join(raw), np.uint8)]}))
-            tokens = self.db.sql(CONTRACT_PAIRS).to_arrow_table()["tokens"].combine_chunks()
-            ids = tokens.values.to_numpy().astype("<u4").tobytes()
-            ends = (4 * tokens.offsets.to_numpy().astype(np.int64)).tolist()
-            out += [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return [b"".join([self.words.get(word) or self.encode_word(word) for word in SPLIT.findall(piece)])
+                for piece in pieces]
+
+    def encode_word(self, word: str) -> bytes:
+        ids = join_pairs(word.encode("utf-8", "replace"), self.ranks)
+        self.words[word] = out = pack(f"<{len(ids)}I", *ids)
         return out
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of ids."""
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.db.register("tokens", pa.table({
-            "text": np.repeat(np.arange(len(ids)), sizes), "pos": np.arange(int(sizes.sum())),
-            "token": np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int64)}))
-        out = [b""] * len(ids)
-        found = self.db.sql(JOIN_TOKENS).to_arrow_table()
-        for text, latin in zip(found["text"].to_pylist(), found["latin"].to_pylist(), strict=True):
-            out[text] = latin.encode("latin-1")
-        return out
+        return [b"".join(map(self.tokens.__getitem__, text.tolist())) for text in ids]
 
 
 @lru_cache(maxsize=1)
@@ -132,7 +121,7 @@ def _blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 def _encode_block(texts: pa.Array, ranks_path: str) -> list[np.ndarray]:
     _, encoder = _database(ranks_path)
     found = [t or "" for t in texts.to_pylist()]
-    encoder.learn(found)
+    encoder.make_room()
     return [np.frombuffer(encoder.encode(t), "<u4").astype(np.int32) for t in found]
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -45,6 +46,17 @@ def test_pieces_cut_at_spaces_encode_as_whole_texts_do(text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library().encode_ordinary(text)
 
 
+def test_very_long_words_encode_in_time_near_their_length():
+    word = "".join(chr(97 + i * i % 26) for i in range(200_000))  # letters made up for the test
+    pairs = byte_pairs.BytePairs(RANKS)
+    began = time.process_time()
+    ids = np.frombuffer(pairs.encode_pieces([word])[0], "<u4")
+    assert time.process_time() - began < 10
+    assert pairs.decode([ids]) == [word.encode()]
+    part = word[:3_000]
+    assert np.frombuffer(pairs.encode_pieces([part])[0], "<u4").tolist() == library().encode_ordinary(part)
+
+
 def test_packing_keeps_every_token_once_and_leaves_no_gaps(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, part int")
     slow = Tokenizer.from_file(VOCABULARY)
