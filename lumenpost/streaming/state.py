@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lumenpost.functions.posts import distinct_tags, utc_date_of_epoch
 from lumenpost.functions.text import parse_audit_ts, parse_bigint, parse_list_text
 from lumenpost.operators.latest import latest_by
+from lumenpost.session import partitions_by_cores
 from lumenpost.streaming.ingest import landed_stream
 
 BATCH = "batch"
@@ -43,12 +44,16 @@ def batch_log_writer(table_path: str, transform: Callable[[DataFrame], DataFrame
 
 def run_to_end(stream: DataFrame, checkpoint_dir: str, write, output_mode: str = "update",
                query_name: str | None = None):
-    """Process everything available through ``write`` (a foreachBatch function), then stop."""
+    """Process everything available through ``write`` (a foreachBatch function), then stop.
+
+    The first run fixes the number of state partitions for the checkpoint's life.
+    """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write).trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    with partitions_by_cores(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
