@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenpost.operators.curate import curate_accounts, curate_posts, curate_users
 from lumenpost.schemas import landed_text_schema
-from lumenpost.session import list_in_few_tasks, use_utc
+from lumenpost.session import list_in_few_tasks, partitions_by_cores, use_utc
 from lumenpost.sources.landed import CSV_OPTIONS, NO_NULL_TEXT, decode_landed
 from lumenpost.sources.sinks import DATE_KEYS
 
@@ -92,7 +92,8 @@ def start_curation(spark: SparkSession, table: str, source_dir: str, sink_dir: s
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(sink_dir)
+    with partitions_by_cores(spark):
+        return writer.start(sink_dir)
 
 
 def run_curation(spark: SparkSession, table: str, source_dir: str, sink_dir: str, checkpoint_dir: str,
