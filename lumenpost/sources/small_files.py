@@ -37,6 +37,7 @@ def write_small_files(rows: DataFrame, folder: str) -> DataFrame:
 def _file_writer(folder: str, header: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        written = {"file": [], "rows": []}
         for name, group in groupby(lines, key=lambda pair: pair[0]):
             path, rows = f"{folder}/{name}", 0
             os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -46,6 +47,9 @@ def _file_writer(folder: str, header: str) -> Callable[[Iterator[pa.RecordBatch]
                 for rows, (_, text) in enumerate(group, start=1):
                     file.write(f"{text}\n")
             os.replace(unfinished, path)
-            yield pa.record_batch({"file": [name], "rows": [rows]})
+            written["file"].append(name)
+            written["rows"].append(rows)
+        # Handing over a batch takes longer than writing a small file, so a task hands over one for all its files.
+        yield pa.record_batch(written, pa.schema([("file", pa.string()), ("rows", pa.int64())]))
 
     return write

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lumenpost.plans.runs import land_tables
 from lumenpost.schemas import TABLE_COLUMNS, TYPED
 from lumenpost.sources.landed import read_csv_inferred, read_landed_csv
 from lumenpost.sources.sinks import write_csv
+from lumenpost.sources.small_files import _file_writer
 from lumenpost.streaming import ingest
 
 
@@ -62,6 +64,28 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     assert max(s.numTasks for s in map(status.getStageInfo, stages) if s) < 200
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    # Made-up users, one to a file.
+    for i in range(400):
+        (tmp_path / f"{i}.csv").write_text(f"{','.join(TABLE_COLUMNS['user'])}\n{i},{i},a,,,\n")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16m")
+    try:
+        rows = read_landed_csv(spark, str(tmp_path), "user")
+        assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+        assert rows.count() == 400
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_a_task_reports_its_files_in_one_batch(tmp_path):
+    lines = pa.record_batch({"file": ["a/1.csv", "a/1.csv", "b/2.csv"], "line": ["1", "2", "3"]})
+    batches = list(_file_writer(str(tmp_path), "n")(iter([lines])))
+    assert [b.to_pylist() for b in batches] == [[{"file": "a/1.csv", "rows": 2}, {"file": "b/2.csv", "rows": 1}]]
+    assert (tmp_path / "a/1.csv").read_text() == "n\n1\n2\n"
+
+
 def test_landing_starts_no_process_for_each_file(spark, tmp_path):
     made_up = {"id_user": F.col("id"), "id_num": F.col("id"), "username": F.lit("someone")}
     users = spark.range(5).select(
