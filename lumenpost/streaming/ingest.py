@@ -79,8 +79,9 @@ def start_curation(spark: SparkSession, table: str, source_dir: str, sink_dir: s
         "ingest", F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("landed_file")).alias("files"))
     curated = curate(decode_landed(stream, table))
     if keys:
-        # Otherwise every task would write a small file for every date it meets.
-        curated = curated.repartition(*keys)
+        # Otherwise every task would write a small file for every date it meets.  A batch has few bytes but
+        # hundreds of dates; with a number given, adaptive execution doesn't leave their files to one or two tasks.
+        curated = curated.repartition(4 * spark.sparkContext.defaultParallelism, *keys)
     writer = (
         curated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)

@@ -86,6 +86,18 @@ def test_a_task_reports_its_files_in_one_batch(tmp_path):
     assert (tmp_path / "a/1.csv").read_text() == "n\n1\n2\n"
 
 
+def test_a_batch_of_many_dates_is_written_by_several_tasks(spark, tmp_path):
+    made_up = {"id_acc": F.col("id").cast("string"), "user_id": F.lit("7"),
+               "audit_ts": F.format_string("2024-01-%02d 10:00:00.000001", F.col("id") % 28 + 1)}
+    accounts = spark.range(56).select(
+        *[made_up.get(c, F.lit(None).cast("string")).alias(c) for c in TABLE_COLUMNS["user_account"]])
+    write_csv(accounts, f"{tmp_path}/l0")
+    ingest.run_curation(spark, "user_account", f"{tmp_path}/l0", f"{tmp_path}/l1", f"{tmp_path}/checkpoint")
+    files = list((tmp_path / "l1").rglob("part-*.parquet"))
+    assert len(files) == 28
+    assert len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_landing_starts_no_process_for_each_file(spark, tmp_path):
     made_up = {"id_user": F.col("id"), "id_num": F.col("id"), "username": F.lit("someone")}
     users = spark.range(5).select(
